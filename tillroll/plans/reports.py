@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import AS_OF, RUN_TS
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
-from tillroll.operators import clean, metrics, model, quality
+from tillroll.operators import approx, clean, deltas, metrics, model, pricing, quality, sampling, segments
 from tillroll.sources.landing import scan_landing
 
 
@@ -288,3 +288,49 @@ def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         metrics.inventory_summary(inv), quality.stock_quality(stock))
     rows = quality.enforce(report, what="check_name")
     return spark.createDataFrame(rows, quality.RECONCILIATION_SCHEMA)
+
+
+# Segments, approximations, pricing checks, sampling and extracts.
+
+def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """RFM quintile scores; the RFM table is checkpointed once, then scored."""
+    rfm = Landing(spark, root).customer_rfm().checkpoint()
+    return segments.rfm_segments(rfm)
+
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_buyers(Landing(spark, root).sales())
+
+
+def approx_net_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_net_quantiles(Landing(spark, root).sales())
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(Landing(spark, root).sales())
+
+
+def approx_products_tracked(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_products_tracked(Landing(spark, root).clean("stock_snapshots"))
+
+
+def price_sale_lines(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_sale_lines(Landing(spark, root).sales())
+
+
+def classify_stock_status(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.classify_stock_status(Landing(spark, root).clean("stock_snapshots"))
+
+
+def sample_sales_exact(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.sample_sales_exact(Landing(spark, root).sales(), n=1000, seed=0)
+
+
+def upsert_sale_deltas(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return deltas.upsert_sale_deltas(land.raw("sale_records"), land.raw("sale_deltas"))
+
+
+def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return deltas.late_sales_report(land.raw("sale_records"), land.raw("sale_deltas"))
