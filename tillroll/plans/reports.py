@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.config import AS_OF, RUN_TS
+from tillroll.config import AS_OF, RUN_TS, run_dir
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
 from tillroll.operators import approx, clean, deltas, metrics, model, pricing, quality, sampling, segments
+from tillroll.plans import layers
+from tillroll.sources import files
 from tillroll.sources.landing import scan_landing
 
 
@@ -334,3 +336,43 @@ def upsert_sale_deltas(spark: SparkSession, root: str) -> DataFrame:
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return deltas.late_sales_report(land.raw("sale_records"), land.raw("sale_deltas"))
+
+
+# Layered pipeline and file exports. These write below the cluster's shared
+# folder (``spark.checkpoint.dir``), in a fresh folder per run.
+
+def audit_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Which expected source files have landed; raises if any is missing."""
+    report = files.audit_landing(spark, root)
+    rows = files.enforce_landing(report)
+    return spark.createDataFrame(rows, report.schema)
+
+
+def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    target = run_dir(spark, "land_bronze")
+    expected = layers.landed_counts(spark, root)
+    return layers.land_bronze(spark, root, target, expected, RUN_TS).to_frame(spark)
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    target = run_dir(spark, "build_silver")
+    layers.land_bronze(spark, root, target, layers.landed_counts(spark, root), RUN_TS)
+    return layers.build_silver(spark, target, RUN_TS).to_frame(spark)
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    target = run_dir(spark, "build_gold")
+    layers.land_bronze(spark, root, target, layers.landed_counts(spark, root), RUN_TS)
+    layers.build_silver(spark, target, RUN_TS)
+    return layers.build_gold(spark, target, RUN_TS, AS_OF).to_frame(spark)
+
+
+def run_all_layers(spark: SparkSession, root: str) -> DataFrame:
+    target = run_dir(spark, "run_all_layers")
+    return layers.run_all_layers(spark, root, target, layers.landed_counts(spark, root), RUN_TS, AS_OF)
+
+
+def export_portable_files(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    out = run_dir(spark, "export_portable_files")
+    return files.export_portable_files(spark, {t: land.clean(t) for t in SOURCE_TABLES}, out)
