@@ -74,10 +74,15 @@ DATE_COLUMNS: dict[str, tuple[str, ...]] = {
 
 
 def landing_schema(table: str) -> StructType:
-    """The declared landing schema of ``table``."""
+    """The declared landing schema of ``table`` (needs an active session)."""
     return StructType.fromDDL(LANDING_DDL[table])
 
 
+def landing_columns(table: str) -> tuple[str, ...]:
+    """Column names of the declared landing schema, in order."""
+    return tuple(item.split()[0] for item in LANDING_DDL[table].split(","))
+
+
 @dataclass(frozen=True)
 class Col:
     """One cleaned column: output name, cleaning rule and source column.

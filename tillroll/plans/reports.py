@@ -17,6 +17,7 @@ from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
 from tillroll.operators import approx, clean, deltas, metrics, model, pricing, quality, sampling, segments
 from tillroll.plans import layers
 from tillroll.sources import files
+from tillroll.streaming import jobs as streaming
 from tillroll.sources.landing import scan_landing
 
 
@@ -376,3 +377,41 @@ def export_portable_files(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     out = run_dir(spark, "export_portable_files")
     return files.export_portable_files(spark, {t: land.clean(t) for t in SOURCE_TABLES}, out)
+
+
+# Streaming jobs: the landing folder is read as a stream of files and drained.
+
+def stream_land_sales(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_land_sales")
+    stream = streaming.read_landing_stream(spark, root, "sale_records")
+    streaming.land_sales_stream(stream, f"{out}/bronze_sales", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/bronze_sales")
+
+
+def stream_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_sales_kpis")
+    stream = streaming.read_landing_stream(spark, root, "sale_records")
+    streaming.sales_kpis_stream(stream, f"{out}/kpis", f"{out}/checkpoint")
+    return streaming.read_sales_kpis(spark, f"{out}/kpis")
+
+
+def stream_refund_totals(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_refund_totals")
+    stream = streaming.read_landing_stream(spark, root, "return_events")
+    streaming.refund_totals_stream(stream, f"{out}/totals", f"{out}/checkpoint")
+    return streaming.read_refund_totals(spark, f"{out}/totals")
+
+
+def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_stock_alerts")
+    stream = streaming.read_landing_stream(spark, root, "stock_snapshots")
+    streaming.stock_alerts_stream(stream, f"{out}/latest", f"{out}/checkpoint")
+    return streaming.read_stock_alerts(spark, f"{out}/latest")
+
+
+def stream_apply_deltas(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_apply_deltas")
+    stream = streaming.read_landing_stream(spark, root, "sale_deltas")
+    streaming.apply_deltas_stream(stream, f"{out}/versions", f"{out}/checkpoint")
+    return streaming.read_sales_with_versions(spark, scan_landing(spark, root, "sale_records"),
+                                              f"{out}/versions")
