@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import AS_OF, RUN_TS, run_dir
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
 from tillroll.operators import approx, clean, deltas, metrics, model, pricing, quality, sampling, segments
-from tillroll.plans import layers
+from tillroll.plans import incremental, layers
 from tillroll.sources import files
 from tillroll.streaming import jobs as streaming
 from tillroll.sources.landing import scan_landing
@@ -415,3 +415,13 @@ def stream_apply_deltas(spark: SparkSession, root: str) -> DataFrame:
     streaming.apply_deltas_stream(stream, f"{out}/versions", f"{out}/checkpoint")
     return streaming.read_sales_with_versions(spark, scan_landing(spark, root, "sale_records"),
                                               f"{out}/versions")
+
+
+def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Store fact and daily sales, merge the sale extract, refresh affected dates."""
+    out = run_dir(spark, "refresh_sales_incremental")
+    land = Landing(spark, root)
+    sales, returns = land.raw("sale_records"), land.raw("return_events")
+    incremental.build_sales_store(spark, sales, returns, f"{out}/fact", f"{out}/daily", RUN_TS)
+    return incremental.refresh_sales_dates(spark, sales, land.raw("sale_deltas"), returns,
+                                           f"{out}/fact", f"{out}/daily", RUN_TS)
