@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import AS_OF, RUN_TS, run_dir
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
-from tillroll.operators import approx, clean, deltas, metrics, model, pricing, quality, sampling, segments
+from tillroll.operators import (approx, clean, deltas, learning, metrics, model, planning, pricing, quality,
+                                sampling, segments)
 from tillroll.plans import incremental, layers
 from tillroll.sources import files
 from tillroll.streaming import jobs as streaming
@@ -425,3 +426,28 @@ def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
     incremental.build_sales_store(spark, sales, returns, f"{out}/fact", f"{out}/daily", RUN_TS)
     return incremental.refresh_sales_dates(spark, sales, land.raw("sale_deltas"), returns,
                                            f"{out}/fact", f"{out}/daily", RUN_TS)
+
+
+# Modelling and planning.
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means clusters of the RFM customers (the RFM table is checkpointed first)."""
+    rfm = Landing(spark, root).customer_rfm().checkpoint()
+    return learning.customer_clusters(rfm)
+
+
+def return_propensity(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    fact = land.fact().checkpoint()
+    return learning.return_propensity(fact, land.clean("products"), land.clean("members"))
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return planning.weekly_demand_forecast(land.sales(), land.clean("products"))
+
+
+def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return planning.replenishment_orders(land.clean("stock_snapshots"), land.clean("products"),
+                                         land.clean("suppliers"), land.sales())
