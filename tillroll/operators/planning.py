@@ -34,13 +34,17 @@ def weekly_units(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: dt.date = PERIOD_END,
-                           window_weeks: int = 12, horizon: int = 4) -> DataFrame:
+                           window_weeks: int = 26, horizon: int = 4, damping: float = 0.25) -> DataFrame:
     """Forecast effective units of the next ``horizon`` weeks per store and category.
 
     History is the ``window_weeks`` complete weeks ending before the week of
-    ``history_end`` + 1 day. With weeks numbered t = 1..W, slope and intercept
-    are the least-squares line through all W weeks (missing weeks as zero);
-    the forecast for week W + h is that line, never below zero.
+    ``history_end`` + 1 day. With weeks numbered t = 1..W, the level is the
+    mean weekly units and the slope that of the least-squares line through all
+    W weeks (missing weeks as zero). The forecast for week W + h is the level
+    plus the damped trend, ``mean + damping x slope x (W + h - (W + 1) / 2)``,
+    never below zero; ``damping=1`` extrapolates the fitted line itself. On
+    the retail history a damped trend forecasts better than the raw line,
+    whose slope over a few months is mostly noise.
     """
     last_start = _week_start(history_end + dt.timedelta(days=1)) - dt.timedelta(weeks=1)
     first_start = last_start - dt.timedelta(weeks=window_weeks - 1)
@@ -53,15 +57,15 @@ def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: d
     series = weeks.groupBy("store_id", "category").agg(
         F.sum("units").alias("sum_y"), F.sum(F.col("t") * F.col("units")).alias("sum_ty"))
     slope = (F.lit(w) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(w * sum_tt - sum_t * sum_t)
-    intercept = (F.col("sum_y") - slope * F.lit(sum_t)) / F.lit(w)
-    fitted = series.select("store_id", "category", slope.alias("slope"), intercept.alias("intercept"),
+    fitted = series.select("store_id", "category", slope.alias("slope"),
                            (F.col("sum_y") / F.lit(w)).alias("mean_units"))
     ahead = fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    offset = F.lit(w) + F.col("horizon") - F.lit((w + 1) / 2)
     return ahead.select(
         "store_id", "category",
         F.date_add(F.lit(last_start), F.col("horizon") * 7).alias("week_start"),
         F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.lit(w) + F.col("horizon")))
+        F.greatest(F.lit(0.0), F.col("mean_units") + F.lit(damping) * F.col("slope") * offset)
         .alias("forecast_units"),
         "mean_units", "slope")
 

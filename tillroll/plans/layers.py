@@ -1,7 +1,7 @@
 """The layered pipeline: landing audit, bronze, silver and gold, each gated.
 
 Every layer writes whole tables (replacing data and schema) below a target
-folder, counts the rows as it writes them (``Observation``, no second scan)
+folder, counts the rows it wrote (from the Parquet footers, without a scan)
 and then runs its gate. A layer that passed its gate leaves a completion
 record; a restarted run skips completed layers and resumes at the first
 unfinished one, so a crash never doubles rows and a rerun gives equal tables.
@@ -16,8 +16,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.contracts import SOURCE_TABLES
 from tillroll.operators import clean, metrics, model, quality
@@ -45,9 +44,12 @@ class LayerResult:
 
 
 def _write_counted(df: DataFrame, path: str, fmt: str) -> int:
-    obs = Observation()
-    publish_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
-    return int(obs.get["rows"])
+    """Write a table and return its row count, read from the written files.
+
+    For Parquet the count comes from the file footers, so it costs no scan.
+    """
+    publish_table(df, path, fmt)
+    return read_table(df.sparkSession, path, fmt).count()
 
 
 def landed_counts(spark: SparkSession, landing: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, int]:
