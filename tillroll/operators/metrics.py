@@ -149,6 +149,36 @@ def customer_rfm(fact: DataFrame, members: DataFrame, as_of: dt.date | None = No
                     "loyalty_segment", "city"))
 
 
+def customer_rfm_from_silver(sales: DataFrame, returns_totals: DataFrame, members: DataFrame,
+                             as_of: dt.date | None = None) -> DataFrame:
+    """``customer_rfm`` computed without materialising the fact.
+
+    Recency, frequency and net come from one grouped pass over the effective
+    lines; refunds join only a narrow (customer, sale id) projection to the
+    per-sale return totals and are summed per customer. Both sides are then
+    one row per customer, so a customer holding a third of the lines costs no
+    more than any other in the join.
+    """
+    ref = F.lit(as_of) if as_of is not None else latest_sale_date(sales)
+    eff = sales.filter(is_effective() & F.col("customer_id").isNotNull())
+    lines = eff.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_purchase"),
+        F.count_distinct("sale_id").alias("frequency"),
+        F.sum("net_amount").alias("_net"))
+    refunds = (eff.select(F.col("customer_id").alias("_c"), "sale_id")
+               .join(returns_totals.select("sale_id", "refund_total"), "sale_id")
+               .groupBy("_c").agg(F.sum("refund_total").alias("_refund")))
+    rfm = (lines.join(refunds, lines["customer_id"] == refunds["_c"], "left")
+           .select("customer_id", "last_purchase", "frequency",
+                   round2(F.col("_net") - F.coalesce(F.col("_refund"), F.lit(0.0))).alias("monetary")))
+    attrs = members.select("customer_id", "loyalty_segment", "city")
+    return (rfm.join(attrs, "customer_id", "left")
+            .select("customer_id", "last_purchase", "frequency", "monetary",
+                    ref.alias("reference_date"),
+                    F.datediff(ref, F.col("last_purchase")).alias("recency_days"),
+                    "loyalty_segment", "city"))
+
+
 def sales_summary(fact: DataFrame) -> DataFrame:
     """One row: sales, valid sales (cancelled included), net, refunds, net after returns."""
     return fact.agg(

@@ -61,9 +61,14 @@ def exact_cut_points(df: DataFrame, columns: Sequence[str], parts: int = 5) -> d
             bands.append((c, k, lo, hi))
     if not bands:
         return result
-    # Rows below and inside each bracket, in one pass over the data.
-    below = df.agg(*[F.count_if(F.col(c) < F.lit(lo)).alias(f"b_{c}_{k}")
-                     for c, k, lo, _ in bands]).collect()[0]
+    # Rows below each bracket (one aggregate row) and the values inside the
+    # brackets (a small fraction of the rows), combined in a single job.
+    spark = df.sparkSession
+    below_row = df.agg(*[F.count_if(F.col(c) < F.lit(lo)).alias(f"b{i}")
+                         for i, (c, k, lo, _) in enumerate(bands)])
+    below = below_row.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.lit(k).alias("k"), F.col(f"b{i}").alias("below"))
+        for i, (c, k, _, _) in enumerate(bands)])).alias("b")).select("b.*")
     inside = F.array(*[
         F.when(F.col(c).between(F.lit(lo), F.lit(hi)),
                F.struct(F.lit(c).alias("measure"), F.lit(k).alias("k"),
@@ -74,10 +79,10 @@ def exact_cut_points(df: DataFrame, columns: Sequence[str], parts: int = 5) -> d
               .groupBy("measure", "k", "v").count())
     w = Window.partitionBy("measure", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     cum = values.withColumn("cum", F.sum("count").over(w))
-    # Attach each bracket's offset and target rank, then keep the first value reaching it.
-    offsets = df.sparkSession.createDataFrame(
-        [(c, k, int(below[f"b_{c}_{k}"]), int(targets[(c, k)][0])) for c, k, _, _ in bands],
-        "measure string, k int, below long, target long")
+    targets_df = spark.createDataFrame(
+        [(c, k, int(targets[(c, k)][0])) for c, k, _, _ in bands], "measure string, k int, target long")
+    # Both side tables hold one row per bracket (at most 3 x (parts - 1)), so they are broadcast.
+    offsets = below.join(targets_df, ["measure", "k"])
     hits = (cum.join(F.broadcast(offsets), ["measure", "k"])
             .filter(F.col("below") + F.col("cum") >= F.col("target"))
             .groupBy("measure", "k").agg(F.min("v").alias("cut"))

@@ -52,8 +52,8 @@ class Landing:
         return metrics.daily_inventory(self.clean("stock_snapshots"))
 
     def customer_rfm(self, as_of=None) -> DataFrame:
-        return metrics.customer_rfm(self.fact(), self.clean("members"), as_of=as_of,
-                                    reference=metrics.latest_sale_date(self.sales()))
+        return metrics.customer_rfm_from_silver(self.sales(), self.returns_totals(),
+                                                self.clean("members"), as_of=as_of)
 
 
 # Cleaning.
