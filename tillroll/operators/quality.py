@@ -110,6 +110,18 @@ def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: st
     return child.select(column).join(keys, column, "left_anti")
 
 
+def _orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct child values matching no parent value, with their row counts.
+
+    Child rows are counted per value before the anti join (map-side), so a
+    value held by a third of the rows reaches the join as one row. NULL is
+    kept as a value: it never matches, so it is always an orphan.
+    """
+    counts = child.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    return counts.join(keys, column, "left_anti")
+
+
 def orphan_counts(sales: DataFrame, products: DataFrame, stores: DataFrame,
                   returns: DataFrame) -> DataFrame:
     """Sale rows without a known product or store, return rows without a sale.
@@ -118,12 +130,12 @@ def orphan_counts(sales: DataFrame, products: DataFrame, stores: DataFrame,
     keeps that rule, where ``NOT IN`` would not.
     """
     checks = [
-        ("ventas_sin_producto", _orphans(sales, "product_id", products, "product_id")),
-        ("ventas_sin_tienda", _orphans(sales, "store_id", stores, "store_id")),
-        ("devoluciones_sin_venta", _orphans(returns, "sale_id", sales, "sale_id")),
+        ("ventas_sin_producto", _orphan_values(sales, "product_id", products, "product_id")),
+        ("ventas_sin_tienda", _orphan_values(sales, "store_id", stores, "store_id")),
+        ("devoluciones_sin_venta", _orphan_values(returns, "sale_id", sales, "sale_id")),
     ]
     return _union([
-        df.agg(F.count(F.lit(1)).alias("orphans"))
+        df.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphans"))
         .select(F.lit(name).alias("check_name"), F.lit(0).cast("bigint").alias("expected"), "orphans")
         for name, df in checks])
 
@@ -139,10 +151,10 @@ def relationship_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         child = tables[rel.child]
         if rel.guests_exempt:
             child = child.filter(F.col(rel.column).isNotNull())
-        orphans = _orphans(child, rel.column, tables[rel.parent], rel.parent_column)
+        orphans = _orphan_values(child, rel.column, tables[rel.parent], rel.parent_column)
         parts.append(orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.count_distinct(rel.column).alias("orphan_keys"))
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(rel.column).alias("orphan_keys"))
             .select(F.lit(rel.child).alias("child_table"), F.lit(rel.column).alias("child_column"),
                     F.lit(rel.parent).alias("parent_table"), "orphan_rows", "orphan_keys"))
     return _union(parts)
