@@ -419,3 +419,29 @@ def top_movers(sales: DataFrame, k: int = 10) -> DataFrame:
         parts.append(ranked.select(F.lit(dim).alias("dimension"), "id", "units", "net_sales",
                                    F.col("rank").cast("int").alias("rank")))
     return parts[0].unionByName(parts[1])
+
+
+def channel_return_rates(sales: DataFrame, returns_totals: DataFrame) -> DataFrame:
+    """How much of each channel's effective business comes back.
+
+    Per trimmed channel: effective lines, effective lines whose sale id has a
+    valid return, their share, recognised net, the refunds of those lines and
+    refunds as a share of net. Line measures are aggregated map-side; only a
+    narrow (channel, sale id) projection of effective lines meets the return
+    totals.
+    """
+    eff = sales.filter(is_effective())
+    lines = eff.groupBy("channel").agg(F.count(F.lit(1)).alias("effective_sales"),
+                                       F.sum("net_amount").alias("_net"))
+    returned = (eff.select(F.col("channel").alias("_ch"), "sale_id")
+                .join(returns_totals.select("sale_id", "refund_total"), "sale_id")
+                .groupBy("_ch").agg(F.count(F.lit(1)).alias("returned_sales"),
+                                    F.sum("refund_total").alias("_refunds")))
+    joined = lines.join(returned, lines["channel"].eqNullSafe(returned["_ch"]), "left")
+    refunds = F.coalesce(F.col("_refunds"), F.lit(0.0))
+    returned_sales = F.coalesce(F.col("returned_sales"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "channel", "effective_sales", returned_sales.alias("returned_sales"),
+        (returned_sales / F.col("effective_sales")).alias("return_rate"),
+        round2(F.col("_net")).alias("net_sales"), round2(refunds).alias("refunds"),
+        F.when(F.col("_net") != 0, refunds / F.col("_net")).alias("refund_share"))

@@ -151,6 +151,11 @@ def payment_status_mix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.payment_status_mix(land.sales(), land.returns_totals())
 
 
+def channel_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return metrics.channel_return_rates(land.sales(), land.returns_totals())
+
+
 def monthly_channel_mix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.monthly_channel_mix(Landing(spark, root).sales())
 
