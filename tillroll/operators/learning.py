@@ -94,7 +94,9 @@ def return_propensity(fact: DataFrame, products: DataFrame, members: DataFrame,
     for the held-out sales, so accuracy can be measured on sales the model
     did not see.
     """
-    data = propensity_features(fact, products, members).withColumn("_holdout", holdout_flag(seed))
+    # The narrow feature table is read several times while fitting (one pass per
+    # index, then the solver's iterations), so it is checkpointed once.
+    data = propensity_features(fact, products, members).withColumn("_holdout", holdout_flag(seed)).checkpoint()
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in PROPENSITY_CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in PROPENSITY_CATEGORIES],

@@ -443,8 +443,7 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def return_propensity(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
-    fact = land.fact().checkpoint()
-    return learning.return_propensity(fact, land.clean("products"), land.clean("members"))
+    return learning.return_propensity(land.fact(), land.clean("products"), land.clean("members"))
 
 
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
