@@ -29,8 +29,7 @@ def customer_clusters(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     ascending mean monetary value, so cluster 0 is always the lowest-spending
     group whatever the random start. Also returns the distance to the centre.
     """
-    data = rfm.filter(F.col("recency_days").isNotNull()).select(
-        "customer_id", *[F.col(c).cast("double").alias(c) for c in RFM_FEATURES])
+    data = rfm.filter(F.col("recency_days").isNotNull()).select("customer_id", *RFM_FEATURES)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

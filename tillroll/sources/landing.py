@@ -32,12 +32,14 @@ def scan_tables(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[s
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str,
-             date_columns: Sequence[str] = ()) -> DataFrame:
+             date_columns: Sequence[str] = (), multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header and a declared schema.
 
     Text is read as written — outer spaces kept, an empty field read as NULL —
     and each named date column becomes a date when its text is exactly
     ``yyyy-MM-dd`` and a real date, else NULL. A missing file is an error.
+    Quoted values may hold line breaks; a landing known to have none can pass
+    ``multi_line=False`` so that Spark splits large files across tasks.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -51,6 +53,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str,
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
            .option("encoding", "UTF-8")
+           .option("multiLine", multi_line)
            .schema(read_schema)
            .csv(path))
     cols = [strict_date(F.col(f.name), StringType()).alias(f.name) if f.name in date_columns
