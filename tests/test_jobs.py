@@ -193,3 +193,21 @@ def test_unparseable_and_schema(spark, sf001):
 def test_quality_reconciliation_passes(spark, sf0001):
     rows = reports.layer_reconciliation(spark, sf0001).collect()
     assert len(rows) == 7 and all(r["passed"] for r in rows)
+
+
+def test_extract_merge_in_place_is_idempotent_and_order_free(spark, sf0001, scratch):
+    from tillroll.operators import deltas
+    from tillroll.plans import incremental
+
+    sales = scan_landing(spark, sf0001, "sale_records")
+    extract = scan_landing(spark, sf0001, "sale_deltas")
+    want = deltas.upsert_sale_deltas(sales, extract).collect()
+    days = sorted(r[0] for r in extract.select(F.to_date("extracted_at")).distinct().collect())
+    for order in (days, list(reversed(days))):
+        path = f"{scratch}/sales-{len(order)}-{order[0]}"
+        incremental.store_sales(sales, path)
+        for day in order:
+            batch = extract.filter(F.to_date("extracted_at") == F.lit(day))
+            incremental.merge_extract_into(spark, path, batch)
+            incremental.merge_extract_into(spark, path, batch)
+        assert_same_rows(spark.read.parquet(path).collect(), want)

@@ -336,8 +336,11 @@ def sample_sales_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_sale_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed sales, merge the extract into them in place, read back."""
     land = Landing(spark, root)
-    return deltas.upsert_sale_deltas(land.raw("sale_records"), land.raw("sale_deltas"))
+    path = f"{run_dir(spark, 'upsert_sale_deltas')}/sales"
+    incremental.store_sales(land.raw("sale_records"), path)
+    return incremental.merge_extract_into(spark, path, land.raw("sale_deltas"))
 
 
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
