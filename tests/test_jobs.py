@@ -34,6 +34,11 @@ def test_layers_rerun_restart_and_gate(spark, sf0001, scratch):
     for t in SOURCE_TABLES:
         assert counts[("bronze", t)] == counts[("silver", t)] == expected[t]
     fact_before = spark.read.parquet(f"{target}/gold/fact_sales").collect()
+    # The stored KPI tables (built from the stored fact) equal the standalone
+    # reports (built without materialising the fact).
+    for name in ("daily_sales", "customer_rfm", "daily_inventory"):
+        stored = spark.read.parquet(f"{target}/gold/{name}").drop("processed_at", "layer")
+        assert_same_rows(stored.collect(), getattr(reports, name)(spark, sf0001).collect())
     # A restart finds every layer complete and changes nothing.
     again = layers.run_all_layers(spark, sf0001, target, expected).collect()
     assert sorted_rows(first) == sorted_rows(again)
