@@ -204,7 +204,7 @@ def inventory_summary(daily_inv: DataFrame) -> DataFrame:
                          F.sum("at_risk").cast("bigint").alias("at_risk"))
 
 
-def _one_per_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
+def one_per_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
     """One deterministic row of attributes per key of a small master table."""
     picked = F.min(F.struct(*cols)).alias("_v")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
@@ -220,8 +220,8 @@ def sales_by_attribute(sales: DataFrame, returns_totals: DataFrame, products: Da
     tables are reduced to one row per key before the join.
     """
     lines = (sales
-             .join(_one_per_key(products, "product_id", product_attr), "product_id", "left")
-             .join(_one_per_key(stores, "store_id", store_attr), "store_id", "left"))
+             .join(one_per_key(products, "product_id", product_attr), "product_id", "left")
+             .join(one_per_key(stores, "store_id", store_attr), "store_id", "left"))
     measures = ("total_orders", "effective_orders", "units_sold", "gross_sales",
                 "net_sales", "refunds", "net_after_returns")
     return sales_rollup(lines, returns_totals, [product_attr, store_attr], measures)
@@ -232,7 +232,7 @@ def store_daily_performance(sales: DataFrame, returns_totals: DataFrame, stores:
     measures = ("total_orders", "effective_orders", "units_sold", "net_sales", "refunds",
                 "net_after_returns")
     rolled = sales_rollup(sales, returns_totals, ["store_id", "sale_date"], measures)
-    attrs = _one_per_key(stores, "store_id", "city", "store_format")
+    attrs = one_per_key(stores, "store_id", "city", "store_format")
     return rolled.join(attrs, "store_id", "left").select(
         "store_id", "sale_date", "city", "store_format", *measures)
 
@@ -296,7 +296,7 @@ def supplier_scorecard(suppliers: DataFrame, products: DataFrame, sales: DataFra
     Repeated supplier rows count once; suppliers without products appear with
     zeros.
     """
-    sup = _one_per_key(suppliers, "supplier_id", "supplier_name", "lead_time_days",
+    sup = one_per_key(suppliers, "supplier_id", "supplier_name", "lead_time_days",
                        "reliability_score")
     raw = sales_rollup(sales, returns_totals, ["product_id"],
                        ("units_sold", "net_sales", "refunds"), rounded=False)
@@ -326,7 +326,7 @@ def return_reasons_by_category(returns: DataFrame, products: DataFrame) -> DataF
         F.count(F.lit(1)).alias("events"),
         F.sum("returned_quantity").alias("units"),
         F.sum("refund_amount").alias("refund"))
-    cat = _one_per_key(products, "product_id", "category")
+    cat = one_per_key(products, "product_id", "category")
     return (by_product.join(cat, "product_id", "left")
             .groupBy("category", "return_reason")
             .agg(F.sum("events").cast("bigint").alias("return_events"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import PERIOD_END
-from tillroll.operators.metrics import _one_per_key
+from tillroll.operators.metrics import one_per_key
 from tillroll.operators.model import is_effective
 
 
@@ -26,7 +26,7 @@ def _week_start(d: dt.date) -> dt.date:
 
 def weekly_units(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Effective units per store, category and week (weeks start on Monday)."""
-    cat = _one_per_key(products, "product_id", "category")
+    cat = one_per_key(products, "product_id", "category")
     eff = sales.filter(is_effective() & F.col("sale_date").isNotNull())
     return (eff.join(cat, "product_id", "left")
             .groupBy("store_id", "category", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
@@ -90,7 +90,7 @@ def replenishment_orders(stock: DataFrame, products: DataFrame, suppliers: DataF
               .agg(F.max(F.struct("snapshot_date", "inventory_id", "stock_on_hand", "reorder_point",
                                   "safety_stock")).alias("_l"))
               .select("store_id", "product_id", "_l.*"))
-    lead = (_one_per_key(products, "product_id", "supplier_id")
+    lead = (one_per_key(products, "product_id", "supplier_id")
             .join(suppliers.groupBy("supplier_id").agg(F.min("lead_time_days").alias("lead_time_days")),
                   "supplier_id", "left")
             .select("product_id", "lead_time_days"))
