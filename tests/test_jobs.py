@@ -175,8 +175,11 @@ def test_clusters_assign_nearest_centre(spark, sf0001):
 
 def test_return_propensity_calibrated_on_holdout(spark, sf001):
     land = reports.Landing(spark, sf001)
-    scored = learning.return_propensity(land.fact(), land.clean("products"), land.clean("members")).toPandas()
-    assert len(scored) > 1000
+    everything = learning.return_propensity(land.fact(), land.clean("products"), land.clean("members")).toPandas()
+    effective = land.fact().filter(model.is_effective()).count()
+    assert len(everything) == effective
+    scored = everything[everything.split == "holdout"]
+    assert 0.15 < len(scored) / len(everything) < 0.25
     assert scored.return_probability.between(0, 1).all()
     rate = scored.has_return.mean()
     assert abs(scored.return_probability.mean() - rate) < 0.03

@@ -88,10 +88,10 @@ def return_propensity(fact: DataFrame, products: DataFrame, members: DataFrame,
                       seed: int = 0, reg: float = 0.01) -> DataFrame:
     """Probability that an effective sale gets a valid return.
 
-    Trains a logistic regression on about 80% of sale ids and scores the
-    remaining 20%, returning (sale_id, has_return, return_probability, split)
-    for the held-out sales, so accuracy can be measured on sales the model
-    did not see.
+    Trains a logistic regression on about 80% of sale ids (a fixed split by
+    a hash of the id) and scores every effective sale line, returning
+    (sale_id, has_return, return_probability, split) with split 'train' or
+    'holdout', so accuracy can be measured on the sales the model did not see.
     """
     # The narrow feature table is read several times while fitting (one pass per
     # index, then the solver's iterations), so it is checkpointed once.
@@ -105,7 +105,7 @@ def return_propensity(fact: DataFrame, products: DataFrame, members: DataFrame,
         outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.filter(~F.col("_holdout")))
-    scored = model.transform(data.filter(F.col("_holdout")))
+    scored = model.transform(data)
     return scored.select("sale_id", F.col("label").cast("boolean").alias("has_return"),
                          vector_to_array("probability")[1].alias("return_probability"),
-                         F.lit("holdout").alias("split"))
+                         F.when(F.col("_holdout"), F.lit("holdout")).otherwise(F.lit("train")).alias("split"))
