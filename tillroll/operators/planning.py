@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import PERIOD_END
+from tillroll.config import PERIOD_END, PERIOD_START
 from tillroll.operators.metrics import one_per_key
 from tillroll.operators.model import is_effective
 
@@ -34,11 +34,12 @@ def weekly_units(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: dt.date = PERIOD_END,
-                           window_weeks: int = 26, horizon: int = 4, damping: float = 0.25) -> DataFrame:
+                           window_weeks: int | None = None, horizon: int = 4, damping: float = 0.25,
+                           history_start: dt.date = PERIOD_START) -> DataFrame:
     """Forecast effective units of the next ``horizon`` weeks per store and category.
 
     History is the ``window_weeks`` complete weeks ending before the week of
-    ``history_end`` + 1 day. With weeks numbered t = 1..W, the level is the
+    ``history_end`` + 1 day; by default every week from ``history_start`` on. With weeks numbered t = 1..W, the level is the
     mean weekly units and the slope that of the least-squares line through all
     W weeks (missing weeks as zero). The forecast for week W + h is the level
     plus the damped trend, ``mean + damping x slope x (W + h - (W + 1) / 2)``,
@@ -47,6 +48,8 @@ def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: d
     whose slope over a few months is mostly noise.
     """
     last_start = _week_start(history_end + dt.timedelta(days=1)) - dt.timedelta(weeks=1)
+    if window_weeks is None:
+        window_weeks = (last_start - _week_start(history_start)).days // 7 + 1
     first_start = last_start - dt.timedelta(weeks=window_weeks - 1)
     w = float(window_weeks)
     sum_t = w * (w + 1) / 2
