@@ -219,3 +219,34 @@ def test_extract_merge_in_place_is_idempotent_and_order_free(spark, sf0001, scra
             incremental.merge_extract_into(spark, path, batch)
             incremental.merge_extract_into(spark, path, batch)
         assert_same_rows(spark.read.parquet(path).collect(), want)
+
+
+def test_incremental_refresh_touches_only_affected_dates(spark, sf0001, scratch):
+    from tillroll.operators import deltas, metrics
+    from tillroll.plans import incremental
+
+    land = reports.Landing(spark, sf0001)
+    sales, returns, extract = land.raw("sale_records"), land.raw("return_events"), land.raw("sale_deltas")
+    fact_path, daily_path = f"{scratch}/fact", f"{scratch}/daily"
+    incremental.build_sales_store(spark, sales, returns, fact_path, daily_path)
+    before = {d: sorted((f, os.stat(os.path.join(fact_path, d, f)).st_mtime_ns)
+                        for f in os.listdir(os.path.join(fact_path, d)))
+              for d in os.listdir(fact_path) if d.startswith("sale_date=")}
+    daily_before = incremental.read_daily(spark, daily_path).collect()
+    refreshed = incremental.refresh_sales_dates(spark, sales, extract, returns, fact_path, daily_path)
+    merged = deltas.upsert_sale_deltas(sales, extract).drop("applied_at")
+    full = metrics.daily_sales_from_silver(clean.clean_sales(merged),
+                                           model.returns_per_sale(clean.clean_returns(returns)))
+    assert_same_rows(refreshed.collect(), full.collect())
+    winners = deltas.apply_sale_extract(sales, extract).filter("applied_at IS NOT NULL")
+    affected = {r[0] for r in incremental.affected_dates(sales, winners).collect()}
+    name = {d: f"sale_date={d.isoformat() if d else incremental.NULL_PARTITION}" for d in affected}
+    untouched = [d for d in before if d not in set(name.values())]
+    assert untouched
+    for d in untouched:
+        files_now = sorted((f, os.stat(os.path.join(fact_path, d, f)).st_mtime_ns)
+                           for f in os.listdir(os.path.join(fact_path, d)))
+        assert files_now == before[d]
+    unaffected_before = [r for r in daily_before if r["sale_date"] not in affected]
+    unaffected_after = [r for r in refreshed.collect() if r["sale_date"] not in affected]
+    assert sorted_rows(unaffected_before) == sorted_rows(unaffected_after)
