@@ -109,3 +109,41 @@ def replenishment_orders(stock: DataFrame, products: DataFrame, suppliers: DataF
         lead_days.alias("lead_time_days"), daily.alias("daily_demand"),
         up_to.alias("order_up_to"), qty.alias("reorder_quantity"))
 
+
+
+def store_stock_turnover(sales: DataFrame, stock: DataFrame, products: DataFrame,
+                         period_start: dt.date = PERIOD_START, period_end: dt.date = PERIOD_END) -> DataFrame:
+    """Stock turnover per store and category over the period.
+
+    ``units_sold`` are the effective units sold in the period. Stock on hand
+    is summed per store, category and snapshot day, then averaged over the
+    days with a snapshot (``snapshot_days``); turnover is units sold over
+    that average, NULL when the average is not positive. Unknown products
+    fall under a NULL category. Both sides are aggregated to one row per
+    (store, category) before they meet, in a full outer join.
+    """
+    cat = one_per_key(products, "product_id", "category")
+
+    def in_period(c: str):
+        return F.col(c).between(F.lit(period_start), F.lit(period_end))
+
+    sold = (sales.filter(is_effective() & in_period("sale_date"))
+            .join(cat, "product_id", "left")
+            .groupBy("store_id", "category").agg(F.sum("quantity").cast("bigint").alias("_units")))
+    daily = (stock.filter(in_period("snapshot_date") & F.col("stock_on_hand").isNotNull())
+             .join(cat, "product_id", "left")
+             .groupBy("store_id", "category", "snapshot_date")
+             .agg(F.sum("stock_on_hand").alias("_on_hand")))
+    held = (daily.groupBy(F.col("store_id").alias("_s"), F.col("category").alias("_c"))
+            .agg(F.count(F.lit(1)).alias("snapshot_days"), F.avg("_on_hand").alias("avg_units_on_hand")))
+    cond = sold["store_id"].eqNullSafe(held["_s"]) & sold["category"].eqNullSafe(held["_c"])
+    joined = sold.join(held, cond, "full")
+    units = F.coalesce(F.col("_units"), F.lit(0)).cast("bigint")
+    from_sales = F.col("_units").isNotNull()
+    return joined.select(
+        F.when(from_sales, sold["store_id"]).otherwise(held["_s"]).alias("store_id"),
+        F.when(from_sales, sold["category"]).otherwise(held["_c"]).alias("category"),
+        units.alias("units_sold"),
+        F.coalesce(F.col("snapshot_days"), F.lit(0)).cast("bigint").alias("snapshot_days"),
+        "avg_units_on_hand",
+        F.when(F.col("avg_units_on_hand") > 0, units / F.col("avg_units_on_hand")).alias("turnover"))

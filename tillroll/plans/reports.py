@@ -454,6 +454,11 @@ def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return planning.weekly_demand_forecast(land.sales(), land.clean("products"))
 
 
+def store_stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return planning.store_stock_turnover(land.sales(), land.clean("stock_snapshots"), land.clean("products"))
+
+
 def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return planning.replenishment_orders(land.clean("stock_snapshots"), land.clean("products"),
