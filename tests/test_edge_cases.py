@@ -199,3 +199,37 @@ def test_no_cartesian_or_python_in_core_plans(frames):
 def test_cleaning_does_not_shuffle(frames):
     assert "Exchange" not in _plan(frames["sales"])
     assert "Exchange" not in _plan(frames["returns"])
+
+
+def test_reconciliation_passes_then_fails_on_a_lost_row(spark, frames):
+    raw = spark.createDataFrame(SALES, landing_schema("sale_records"))
+    stock_rows = [("i1", D, "S1", "p1", 0, 10, 5, "agotado"), ("i2", D, "S1", "p2", 20, 10, 5, "disponible")]
+    stock_raw = spark.createDataFrame(stock_rows, landing_schema("stock_snapshots"))
+    stock = clean.clean_stock(stock_raw)
+
+    def reconcile(fact):
+        daily = metrics.daily_sales(fact)
+        inv = metrics.daily_inventory(stock)
+        return quality.layer_reconciliation(
+            raw, fact, stock_raw, stock, metrics.sales_summary(fact), metrics.daily_sales_summary(daily),
+            metrics.inventory_summary(inv), quality.stock_quality(stock))
+
+    rows = quality.enforce(reconcile(frames["fact"]), what="check_name")
+    assert len(rows) == 7
+    with pytest.raises(quality.GateError, match="sales_rows"):
+        quality.enforce(reconcile(frames["fact"].filter("sale_id <> 's9'")), what="check_name")
+
+
+def test_source_audit_flags_orphans_and_negative_stock(spark):
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    stores = spark.createDataFrame([("S1",)], "store_id string")
+    sales = spark.createDataFrame(SALES, landing_schema("sale_records"))
+    returns = spark.createDataFrame(
+        [(rid, sid, "2026-01-20", "S1", None, "P1", q, "otro", amt, "web") for rid, sid, q, amt in RETURNS],
+        landing_schema("return_events"))
+    out = {r["check_name"]: r["orphans"] for r in quality.orphan_counts(sales, products, stores, returns).collect()}
+    # s7 has store '' (unknown); 'unknown' names no sale.
+    assert out == {"ventas_sin_producto": 0, "ventas_sin_tienda": 1, "devoluciones_sin_venta": 1}
+    stock = spark.createDataFrame([("i1", D, "S1", "P1", -3, 10, 5, None)], landing_schema("stock_snapshots"))
+    rules = {r["check_name"]: r["result"] for r in quality.source_rule_counts(sales, stock).collect()}
+    assert rules == {"ventas_cantidad_invalida": 1, "ventas_descuento_extremo": 1, "stock_negativo": 1}
