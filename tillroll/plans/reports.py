@@ -59,196 +59,238 @@ class Landing:
 # Cleaning.
 
 def clean_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers trimmed and typed; repeated suppliers kept."""
     return Landing(spark, root).clean("suppliers")
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products trimmed and typed, launch dates parsed strictly."""
     return Landing(spark, root).clean("products")
 
 
 def clean_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores trimmed and typed, opening dates parsed strictly."""
     return Landing(spark, root).clean("stores")
 
 
 def clean_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members trimmed, dates parsed, email replaced by its SHA-256 hash."""
     return Landing(spark, root).clean("members")
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale line typed, trimmed and flagged: guest, quantity, discount, cancelled, valid."""
     return Landing(spark, root).clean("sale_records")
 
 
 def clean_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock snapshot typed and flagged (negative, out of stock, at risk)."""
     return Landing(spark, root).clean("stock_snapshots")
 
 
 def clean_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Every return event typed and flagged as valid or not."""
     return Landing(spark, root).clean("return_events")
 
 
 # Star schema.
 
 def returns_per_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Units, refund and event count of the valid returns of each sale id."""
     return Landing(spark, root).returns_totals()
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact: every cleaned line with its refunds and recognised revenue."""
     return Landing(spark, root).fact()
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension with the supplier's name and country."""
     land = Landing(spark, root)
     return model.dim_product(land.clean("products"), land.clean("suppliers"), run_ts=RUN_TS)
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store dimension, active or not."""
     return model.dim_store(Landing(spark, root).clean("stores"), run_ts=RUN_TS)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with age in whole years as of the period close."""
     return model.dim_customer(Landing(spark, root).clean("members"), as_of=AS_OF, run_ts=RUN_TS)
 
 
 # KPIs.
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales KPIs by sale date and channel."""
     return Landing(spark, root).daily_sales()
 
 
 def daily_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Daily inventory KPIs by snapshot date and store."""
     return Landing(spark, root).daily_inventory()
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value of members with an effective sale."""
     return Landing(spark, root).customer_rfm()
 
 
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the sales fact."""
     return metrics.sales_summary(Landing(spark, root).fact())
 
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the daily sales KPIs."""
     return metrics.daily_sales_summary(Landing(spark, root).daily_sales())
 
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the daily inventory KPIs."""
     return metrics.inventory_summary(Landing(spark, root).daily_inventory())
 
 
 def sales_by_attribute(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-sales measures by product category and store region."""
     land = Landing(spark, root)
     return metrics.sales_by_attribute(land.sales(), land.returns_totals(),
                                       land.clean("products"), land.clean("stores"))
 
 
 def store_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units, net and refunds per store and sale date, with city and format."""
     land = Landing(spark, root)
     return metrics.store_daily_performance(land.sales(), land.returns_totals(), land.clean("stores"))
 
 
 def payment_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and money by payment method and order status."""
     land = Landing(spark, root)
     return metrics.payment_status_mix(land.sales(), land.returns_totals())
 
 
 def channel_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each channel's effective sales that come back, and refunds over net."""
     land = Landing(spark, root)
     return metrics.channel_return_rates(land.sales(), land.returns_totals())
 
 
 def monthly_channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly recognised net by channel and each channel's share of the month."""
     return metrics.monthly_channel_mix(Landing(spark, root).sales())
 
 
 def category_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Gross margin by category and subcategory."""
     land = Landing(spark, root)
     return metrics.category_margin(land.sales(), land.clean("products"))
 
 
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Products, effective units, net, refunds and refund rate per supplier."""
     land = Landing(spark, root)
     return metrics.supplier_scorecard(land.clean("suppliers"), land.clean("products"),
                                       land.sales(), land.returns_totals())
 
 
 def return_reasons_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Valid returns by product category and return reason."""
     land = Landing(spark, root)
     return metrics.return_reasons_by_category(land.clean("return_events"), land.clean("products"))
 
 
 def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Store-product pairs whose latest snapshot is at or below the reorder point."""
     return metrics.stock_alerts(Landing(spark, root).clean("stock_snapshots"))
 
 
 def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock cover per store and product."""
     land = Landing(spark, root)
     return metrics.stock_cover_days(land.clean("stock_snapshots"), land.sales())
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Members of each registration-month cohort buying in each later month."""
     land = Landing(spark, root)
     return metrics.cohort_retention(land.clean("members"), land.sales())
 
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten products and top ten stores by effective units."""
     return metrics.top_movers(Landing(spark, root).sales(), k=10)
 
 
 # Quality.
 
 def table_census(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every landed table."""
     land = Landing(spark, root)
     return quality.table_census({t: land.raw(t) for t in ALL_TABLES})
 
 
 def source_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rule breaches: non-positive quantities, extreme discounts, negative stock."""
     land = Landing(spark, root)
     return quality.source_rule_counts(land.raw("sale_records"), land.raw("stock_snapshots"))
 
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rows without a known product or store, return rows without a sale."""
     land = Landing(spark, root)
     return quality.orphan_counts(land.raw("sale_records"), land.raw("products"),
                                  land.raw("stores"), land.raw("return_events"))
 
 
 def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows and keys for every documented foreign key, on cleaned data."""
     land = Landing(spark, root)
     return quality.relationship_audit({t: land.clean(t) for t in SOURCE_TABLES})
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values occurring more than once per landed table."""
     land = Landing(spark, root)
     return quality.duplicate_keys({t: land.raw(t) for t in SOURCE_TABLES})
 
 
 def sales_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sales profile: bad-quantity, extreme-discount, guest and cancelled rows."""
     return quality.sales_quality(Landing(spark, root).sales())
 
 
 def stock_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Silver stock profile: negative, out-of-stock and at-risk rows."""
     return quality.stock_quality(Landing(spark, root).clean("stock_snapshots"))
 
 
 def hash_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Members, and members carrying an email hash."""
     return quality.hash_coverage(Landing(spark, root).clean("members"))
 
 
 def member_shared_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Email hashes shared by two or more members."""
     return quality.member_shared_emails(Landing(spark, root).clean("members"))
 
 
 def returns_exceeding_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose valid returns exceed the units sold or the net amount."""
     land = Landing(spark, root)
     return quality.returns_exceeding_sales(land.sales(), land.returns_totals())
 
 
 def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Landed columns and types against the declared landing schemas."""
     land = Landing(spark, root)
     return quality.schema_conformance(spark, {t: land.raw(t) for t in ALL_TABLES})
 
 
 def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw dates and amounts that cleaning turns into NULL, with an example."""
     land = Landing(spark, root)
     tables = [t for t in SOURCE_TABLES if t != "suppliers"]
     return quality.unparseable_values({t: land.raw(t) for t in tables},
@@ -256,6 +298,7 @@ def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_source(spark: SparkSession, root: str) -> DataFrame:
+    """Source audit: census, orphan counts and rule counts with expectations."""
     land = Landing(spark, root)
     return quality.audit_source({t: land.raw(t) for t in SOURCE_TABLES})
 
@@ -308,30 +351,37 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying members per sale date and channel."""
     return approx.approx_distinct_buyers(Landing(spark, root).sales())
 
 
 def approx_net_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of net per channel."""
     return approx.approx_net_quantiles(Landing(spark, root).sales())
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The top twenty products by effective units."""
     return approx.approx_top_products(Landing(spark, root).sales())
 
 
 def approx_products_tracked(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products per snapshot date and store."""
     return approx.approx_products_tracked(Landing(spark, root).clean("stock_snapshots"))
 
 
 def price_sale_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed line amounts and whether the stored ones agree."""
     return pricing.price_sale_lines(Landing(spark, root).sales())
 
 
 def classify_stock_status(spark: SparkSession, root: str) -> DataFrame:
+    """Derived stock status and whether the landed one agrees."""
     return pricing.classify_stock_status(Landing(spark, root).clean("stock_snapshots"))
 
 
 def sample_sales_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded sample of 1,000 distinct sales with a positive quantity."""
     return sampling.sample_sales_exact(Landing(spark, root).sales(), n=1000, seed=0)
 
 
@@ -344,6 +394,7 @@ def upsert_sale_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract day: new sales, corrections and how late the new ones were."""
     land = Landing(spark, root)
     return deltas.late_sales_report(land.raw("sale_records"), land.raw("sale_deltas"))
 
@@ -359,18 +410,21 @@ def audit_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the source tables as bronze with lineage, gated on exact counts."""
     target = run_dir(spark, "land_bronze")
     expected = layers.landed_counts(spark, root)
     return layers.land_bronze(spark, root, target, expected, RUN_TS).to_frame(spark)
 
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Land bronze, then clean into silver, gated on unchanged counts."""
     target = run_dir(spark, "build_silver")
     layers.land_bronze(spark, root, target, layers.landed_counts(spark, root), RUN_TS)
     return layers.build_silver(spark, target, RUN_TS).to_frame(spark)
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Land bronze, build silver, then the gold star schema and KPI tables."""
     target = run_dir(spark, "build_gold")
     layers.land_bronze(spark, root, target, layers.landed_counts(spark, root), RUN_TS)
     layers.build_silver(spark, target, RUN_TS)
@@ -378,11 +432,13 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_all_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Landing audit, bronze, silver and gold in order, each gated."""
     target = run_dir(spark, "run_all_layers")
     return layers.run_all_layers(spark, root, target, layers.landed_counts(spark, root), RUN_TS, AS_OF)
 
 
 def export_portable_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write each cleaned table as CSV and as portable Parquet."""
     land = Landing(spark, root)
     out = run_dir(spark, "export_portable_files")
     return files.export_portable_files(spark, {t: land.clean(t) for t in SOURCE_TABLES}, out)
@@ -391,6 +447,7 @@ def export_portable_files(spark: SparkSession, root: str) -> DataFrame:
 # Streaming jobs: the landing folder is read as a stream of files and drained.
 
 def stream_land_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Land sale files as a stream into the bronze sales table."""
     out = run_dir(spark, "stream_land_sales")
     stream = streaming.read_landing_stream(spark, root, "sale_records")
     streaming.land_sales_stream(stream, f"{out}/bronze_sales", f"{out}/checkpoint")
@@ -398,6 +455,7 @@ def stream_land_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales KPIs kept up to date as sale lines stream in."""
     out = run_dir(spark, "stream_sales_kpis")
     stream = streaming.read_landing_stream(spark, root, "sale_records")
     streaming.sales_kpis_stream(stream, f"{out}/kpis", f"{out}/checkpoint")
@@ -405,6 +463,7 @@ def stream_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_refund_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sale valid return totals kept up to date as returns stream in."""
     out = run_dir(spark, "stream_refund_totals")
     stream = streaming.read_landing_stream(spark, root, "return_events")
     streaming.refund_totals_stream(stream, f"{out}/totals", f"{out}/checkpoint")
@@ -412,6 +471,7 @@ def stream_refund_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Current at-risk store-product pairs as snapshots stream in."""
     out = run_dir(spark, "stream_stock_alerts")
     stream = streaming.read_landing_stream(spark, root, "stock_snapshots")
     streaming.stock_alerts_stream(stream, f"{out}/latest", f"{out}/checkpoint")
@@ -419,6 +479,7 @@ def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_apply_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Apply streamed extract batches to the stored sales table."""
     out = run_dir(spark, "stream_apply_deltas")
     stream = streaming.read_landing_stream(spark, root, "sale_deltas")
     streaming.apply_deltas_stream(stream, f"{out}/versions", f"{out}/checkpoint")
@@ -445,21 +506,25 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of a valid return for every effective sale."""
     land = Landing(spark, root)
     return learning.return_propensity(land.fact(), land.clean("products"), land.clean("members"))
 
 
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Four-week forecast of effective units per store and category."""
     land = Landing(spark, root)
     return planning.weekly_demand_forecast(land.sales(), land.clean("products"))
 
 
 def store_stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over average units on hand per store and category."""
     land = Landing(spark, root)
     return planning.store_stock_turnover(land.sales(), land.clean("stock_snapshots"), land.clean("products"))
 
 
 def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested reorder quantities for pairs at or below the reorder point."""
     land = Landing(spark, root)
     return planning.replenishment_orders(land.clean("stock_snapshots"), land.clean("products"),
                                          land.clean("suppliers"), land.sales())
