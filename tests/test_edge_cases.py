@@ -233,3 +233,11 @@ def test_source_audit_flags_orphans_and_negative_stock(spark):
     stock = spark.createDataFrame([("i1", D, "S1", "P1", -3, 10, 5, None)], landing_schema("stock_snapshots"))
     rules = {r["check_name"]: r["result"] for r in quality.source_rule_counts(sales, stock).collect()}
     assert rules == {"ventas_cantidad_invalida": 1, "ventas_descuento_extremo": 1, "stock_negativo": 1}
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    from tillroll import cli
+
+    assert "daily_sales" in cli.jobs() and "run_all_layers" in cli.jobs()
+    cli.main(["sales_summary", sf0001, "--output", f"{scratch}/summary"])
+    assert spark.read.parquet(f"{scratch}/summary").count() == 1

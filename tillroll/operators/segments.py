@@ -35,9 +35,25 @@ def exact_cut_points(df: DataFrame, columns: Sequence[str], parts: int = 5) -> d
     """Exact discrete ``k/parts`` percentiles (k = 1 .. parts-1) of each column.
 
     NULL values are ignored. Returns ``{column: [c_1, ..., c_{parts-1}]}``.
+    Should a cut point fall outside its bracket (the sketch's error bound
+    makes this a should-not-happen), the search is repeated with brackets
+    ten times wider.
     """
+    margin = MARGIN
+    for _ in range(3):
+        try:
+            return _cut_points(df, columns, parts, margin / ACCURACY)
+        except _OutsideBracket:
+            margin *= 10
+    return _cut_points(df, columns, parts, 0.5)
+
+
+class _OutsideBracket(RuntimeError):
+    pass
+
+
+def _cut_points(df: DataFrame, columns: Sequence[str], parts: int, eps: float) -> dict[str, list]:
     ks = list(range(1, parts))
-    eps = MARGIN / ACCURACY
     probs = []
     for k in ks:
         q = k / parts
@@ -90,7 +106,7 @@ def exact_cut_points(df: DataFrame, columns: Sequence[str], parts: int = 5) -> d
     found = {(r["measure"], r["k"]): r["cut"] for r in hits}
     for c, k, _, _ in bands:
         if (c, k) not in found:
-            raise RuntimeError(f"cut point {k} of {c} fell outside its sketch bracket")
+            raise _OutsideBracket(f"cut point {k} of {c} fell outside its sketch bracket")
         result.setdefault(c, [None] * len(ks))[k - 1] = found[(c, k)]
     return result
 
