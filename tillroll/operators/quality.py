@@ -74,6 +74,23 @@ def check_min_counts(spark: SparkSession, tables: Mapping[str, DataFrame | None]
     return _count_report(spark, tables, minimum, "minimum", lambda a, b: a >= b)
 
 
+def check_known_counts(spark: SparkSession, actual: Mapping[str, int], bounds: Mapping[str, int],
+                       exact: bool = True) -> DataFrame:
+    """The exact-count or minimum-count report for counts already known.
+
+    Layers count each table as they write it; this builds the gate report
+    from those counts without reading the tables again.
+    """
+    name = "expected" if exact else "minimum"
+    rows = []
+    for table, bound in bounds.items():
+        got = actual.get(table)
+        ok = got is not None and (got == bound if exact else got >= bound)
+        rows.append((table, int(bound), None if got is None else int(got), ok))
+    return spark.createDataFrame(
+        rows, f"table_name string, {name} bigint, actual bigint, passed boolean")
+
+
 def enforce(report: DataFrame, what: str = "table_name") -> list:
     """Collect a gate report and raise if any row did not pass.
 

@@ -70,24 +70,26 @@ def land_bronze(spark: SparkSession, landing: str, target: str, expected: Mappin
     for t in tables:
         df = clean.add_lineage(scan_landing(spark, landing, t), t, run_ts)
         counts[t] = _write_counted(df, f"{target}/bronze/{t}", fmt)
-    report = quality.check_exact_counts(
-        spark, {t: read_table(spark, f"{target}/bronze/{t}", fmt) for t in tables}, expected)
-    quality.enforce(report)
+    quality.enforce(quality.check_known_counts(spark, counts, expected))
     return LayerResult("bronze", counts)
 
 
 def build_silver(spark: SparkSession, target: str, run_ts: dt.datetime | None = None,
-                 tables: Sequence[str] = SOURCE_TABLES, fmt: str = "parquet") -> LayerResult:
-    """Clean every bronze table into silver, gate on equal counts, report quality."""
+                 tables: Sequence[str] = SOURCE_TABLES, fmt: str = "parquet",
+                 bronze_counts: Mapping[str, int] | None = None) -> LayerResult:
+    """Clean every bronze table into silver, gate on equal counts, report quality.
+
+    ``bronze_counts`` are the counts the bronze layer recorded; without them
+    the bronze tables are counted here.
+    """
     counts, bronze = {}, {}
     for t in tables:
         b = read_table(spark, f"{target}/bronze/{t}", fmt)
         bronze[t] = b
         counts[t] = _write_counted(clean.CLEANERS[t](b, run_ts=run_ts), f"{target}/silver/{t}", fmt)
-    expected = {r["table_name"]: r["row_count"] for r in quality.table_census(bronze).collect()}
-    report = quality.check_exact_counts(
-        spark, {t: read_table(spark, f"{target}/silver/{t}", fmt) for t in tables}, expected)
-    quality.enforce(report)
+    expected = bronze_counts or {r["table_name"]: r["row_count"]
+                                 for r in quality.table_census(bronze).collect()}
+    quality.enforce(quality.check_known_counts(spark, counts, {t: expected[t] for t in tables}))
     silver = {t: read_table(spark, f"{target}/silver/{t}", fmt) for t in tables}
     profiles = {}
     if "sale_records" in silver:
@@ -126,11 +128,10 @@ def build_gold(spark: SparkSession, target: str, run_ts: dt.datetime | None = No
     }
     for name, df in kpis.items():
         counts[name] = _write_counted(clean.stamp_layer(df, "gold", run_ts), f"{gold}/{name}", fmt)
-    stored = {t: read_table(spark, f"{gold}/{t}", fmt) for t in GOLD_TABLES}
-    quality.enforce(quality.check_min_counts(spark, stored))
+    quality.enforce(quality.check_known_counts(spark, counts, {t: 1 for t in GOLD_TABLES}, exact=False))
     profiles = {
-        "sales_summary": metrics.sales_summary(stored["fact_sales"]).collect(),
-        "inventory_summary": metrics.inventory_summary(stored["daily_inventory"]).collect(),
+        "sales_summary": metrics.sales_summary(stored_fact).collect(),
+        "inventory_summary": metrics.inventory_summary(read_table(spark, f"{gold}/daily_inventory", fmt)).collect(),
     }
     for name, rows in profiles.items():
         log.info("%s: %s", name, [r.asDict() for r in rows])
@@ -172,16 +173,23 @@ def run_all_layers(spark: SparkSession, landing: str, target: str, expected: Map
     enforce_landing(audit_landing(spark, landing))
     stages = [
         ("bronze", lambda: land_bronze(spark, landing, target, expected, run_ts, fmt=fmt)),
-        ("silver", lambda: build_silver(spark, target, run_ts, fmt=fmt)),
+        ("silver", lambda: build_silver(spark, target, run_ts, fmt=fmt,
+                                        bronze_counts=completed_counts("bronze"))),
         ("gold", lambda: build_gold(spark, target, run_ts, as_of, fmt=fmt)),
     ]
     completed = _completed(spark, target)
+
+    def completed_counts(layer: str) -> dict[str, int] | None:
+        done = completed.get(layer)
+        return dict(done.counts) if done else None
+
     results = []
     for layer, run in stages:
         done = completed.get(layer)
         if done is None:
             done = run()
             _mark_done(spark, target, done)
+            completed[layer] = done
         results.append(done)
     rows = [(r.layer, t, int(n)) for r in results for t, n in r.counts.items()]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
