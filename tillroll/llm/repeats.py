@@ -34,7 +34,7 @@ from tillroll.llm.words import powers, text_buffer
 LENGTH = 50
 ANCHOR = 24
 STRETCH = 1 << 17
-GATHERED_BYTES = 8 << 20
+GATHERED_BYTES = 2 << 20
 
 _BYTE = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 
