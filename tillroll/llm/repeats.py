@@ -95,7 +95,7 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _shared_anchors(texts: DataFrame, gatherings: int) -> DataFrame:
-    """``doc_id`` and ``codes`` of its anchors that other documents have too, in one or more rows."""
+    """``doc_id`` and ``code`` of each of its anchors that other documents have too."""
     def ask(batches):
         import pyarrow as pa
 
@@ -129,15 +129,14 @@ def _shared_anchors(texts: DataFrame, gatherings: int) -> DataFrame:
         found = (np.append(same, False) | np.append(False, same))[:len(codes)] & ~known
         codes = np.concatenate([codes[found], join(told["codes"], np.uint32)])
         docs = np.concatenate([docs[found], join(told["docs"], np.int64)])
-        pairs = [(d, codes[p].tobytes()) for d, p in _groups(docs)]
-        return pd.DataFrame(pairs, columns=["doc_id", "codes"]).astype({"doc_id": "int64"})
+        return pd.DataFrame({"doc_id": docs, "code": codes.view(np.int32)})
 
     asked = texts.mapInArrow(ask, "gathering long, codes binary, docs binary, known binary")
-    return asked.groupBy("gathering").applyInPandas(answer, "doc_id long, codes binary")
+    return asked.groupBy("gathering").applyInPandas(answer, "doc_id long, code int")
 
 
 def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
-    """``doc_id`` and the ``spans`` (pairs of start and stop) to remove, in one or more rows.
+    """``doc_id``, ``start`` and ``stop`` of spans to remove; they may overlap.
 
     ``texts`` has ``doc_id``, ``text`` and ``codes``, the anchors it shares.
     """
@@ -148,8 +147,9 @@ def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
             ids = batch.column("doc_id").to_numpy()
             data, offsets = text_buffer(batch.column("text"))
             first, last, anchors, texts = anchored_runs(data, offsets)
-            shared = [np.frombuffer(c, dtype=np.uint32) for c in batch.column("codes").to_pylist()]
-            marks = np.concatenate([np.zeros(0, np.uint64)] + [c.astype(np.uint64) | np.uint64(i << 32) for i, c in enumerate(shared)])
+            codes = batch.column("codes")
+            shared = codes.flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            marks = shared | np.repeat(np.arange(len(codes), dtype=np.uint64), codes.value_lengths()) << np.uint64(32)
             kept = np.isin(_code(anchors).astype(np.uint64) | texts.astype(np.uint64) << np.uint64(32), marks)
             first, last, anchors, texts = first[kept], last[kept], anchors[kept], texts[kept]
             docs, begin = ids[texts], first - offsets[texts]
@@ -187,11 +187,10 @@ def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
         if parts:
             found.append(_removed(parts, join(asked["docs"]), join(asked["starts"])))
         docs, starts, stops = (np.concatenate(x) for x in zip(*found))
-        pairs = [(d, merged_spans(np.stack([starts[p], stops[p]], axis=1)).tobytes()) for d, p in _groups(docs)]
-        return pd.DataFrame(pairs, columns=["doc_id", "spans"]).astype({"doc_id": "int64"})
+        return pd.DataFrame({"doc_id": docs, "start": starts, "stop": stops})
 
     asked = texts.mapInArrow(ask, "gathering long, parts array<binary>, docs binary, starts binary, stops binary")
-    return asked.groupBy("gathering").applyInPandas(answer, "doc_id long, spans binary")
+    return asked.groupBy("gathering").applyInPandas(answer, "doc_id long, start long, stop long")
 
 
 def _removed(parts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -247,15 +246,19 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     gatherings = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GATHERED_BYTES + 1
-    joined = lambda name: F.expr(f"array_join(transform(collect_list({name}), x -> hex(x)), '')")
     shared = stored(_shared_anchors(texts, gatherings).groupBy(F.col("doc_id").alias("shared_id"))
-                    .agg(F.unhex(joined("codes")).alias("codes")), "shared-anchors")
-    some = join_stored(texts, shared, F.col("doc_id") == F.col("shared_id"), "inner", F.octet_length("codes"))
-    spans = _repeated_spans(some.select("doc_id", "text", "codes"), gatherings)
-    merge = F.pandas_udf(lambda column: column.map(
-        lambda s: merged_spans(np.frombuffer(s, dtype=np.int64).reshape(-1, 2)).tobytes()), "binary")
-    return stored(spans.groupBy("doc_id").agg(F.unhex(joined("spans")).alias("spans"))
-                  .select("doc_id", merge("spans").alias("spans")), "repeated-spans")
+                    .agg(F.collect_list("code").alias("codes")), "shared-anchors")
+    some = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text", "codes")
+
+    @F.pandas_udf("binary")
+    def merge(starts, stops):
+        import pandas as pd
+
+        return pd.Series([merged_spans(np.stack(pair, axis=1)).tobytes() for pair in zip(starts, stops)])
+
+    spans = _repeated_spans(some, gatherings).groupBy("doc_id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    return stored(spans.select("doc_id", merge("starts", "stops").alias("spans")), "repeated-spans")
 
 
 def kept_bytes(text: str, spans: bytes | None) -> tuple[bytes, int, int]:
