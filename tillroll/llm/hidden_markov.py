@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.staging import stored
-from tillroll.llm.words import text_buffer, words
+from tillroll.llm.words import text_batches, words
 
 STATES = 8
 PASSES = 6
@@ -108,16 +108,6 @@ def log_likelihoods(model: HiddenMarkovModel, documents: list[np.ndarray]) -> np
     return result
 
 
-def _batches(rows, limit: int):
-    """Parts of a record batch with at most about ``limit`` bytes of text."""
-    data, offsets = text_buffer(rows.column("text"))
-    start = 0
-    while start < len(rows):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield start, stop, data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start]
-        start = stop
-
-
 def _coded_words(texts: DataFrame, gatherings: int) -> DataFrame:
     """Batches of documents as numbers of their distinct words, and these words for each gathering."""
     def code(batches):
@@ -126,7 +116,7 @@ def _coded_words(texts: DataFrame, gatherings: int) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for rows in batches:
             ids, training = rows.column("doc_id").to_numpy(), rows.column("training").to_numpy(zero_copy_only=False)
-            for start, stop, data, offsets in _batches(rows, BATCH_BYTES):
+            for start, stop, data, offsets in text_batches(rows.column("text"), BATCH_BYTES):
                 parts = [*words(data, offsets)]
                 n = stop - start
                 hashes = np.concatenate([*(p[0] for p in parts), np.full(n, END)])

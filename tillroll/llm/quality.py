@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.staging import join_stored, stored
-from tillroll.llm.words import text_buffer, words
+from tillroll.llm.words import text_batches, words
 
 WEIGHT_BITS = 18
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 EPOCHS = 12
 # Weights of words found in fewer training documents stay 0.
 LEAST_DOCUMENTS = 4
+# Texts whose features are found at once.
+BATCH_BYTES = 4 << 20
 # Documents less likely than this to have the highest grade are rejected.
 LEAST_PROBABILITY = 0.5
 
@@ -42,15 +44,14 @@ def _numbers(codes: np.ndarray, kind: int) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - WEIGHT_BITS)
 
 
-def word_features(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, weight number, value) of an Arrow column's texts, in order of the text.
+def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, weight number, value) of texts given as bytes and starts, in order of the text.
 
     A text's features are its words, their beginnings and endings (which tell
     word families, marks and alphabets apart on words never seen) and words
     that repeat the one before. The value grows with the logarithm of how
     often a text has the feature; a text's values have about unit length.
     """
-    data, offsets = text_buffer(column)
     found = [np.zeros(0, dtype=np.uint64)]
     for hashes, texts, heads, tails in words(data, offsets):
         texts = texts.astype(np.uint64) << np.uint64(WEIGHT_BITS)
@@ -61,14 +62,16 @@ def word_features(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
     times = np.diff(np.append(first, len(pairs)))
     texts = (pairs[first] >> np.uint64(WEIGHT_BITS)).astype(np.int64)
-    values = (1 + np.log(times)) / np.sqrt(np.maximum(1, np.bincount(texts, minlength=len(column))))[texts]
+    values = (1 + np.log(times)) / np.sqrt(np.maximum(1, np.bincount(texts, minlength=len(offsets) - 1)))[texts]
     return texts, (pairs[first] & np.uint64((1 << WEIGHT_BITS) - 1)).astype(np.int32), values.astype(np.float32)
 
 
 def fit_grades(features: list[np.ndarray], values: list[np.ndarray], grades: np.ndarray, n_grades: int) -> GradeModel:
     """Fit weights and thresholds by adaptive gradient steps on small batches."""
     size = 1 << WEIGHT_BITS
-    seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *features]), minlength=size)
+    seen = np.zeros(size, dtype=np.int64)
+    for used in features:
+        seen[used] += 1
     model = GradeModel(np.zeros(size), np.arange(n_grades - 1) - (n_grades - 2) / 2.0)
     if not len(features):
         return model
@@ -113,14 +116,17 @@ def train_grades(docs: DataFrame, graded: DataFrame, n_grades: int, rows: int =
         import pyarrow as pa
 
         for batch in batches:
-            texts, features, values = word_features(batch.column("text"))
-            ends = np.searchsorted(texts, np.arange(len(batch)), "right").tolist()
-            parts = [pa.array([x[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()) for x in (features, values)]
-            yield pa.RecordBatch.from_arrays([*parts, batch.column("grade")], ["features", "values", "grade"])
+            for start, stop, data, offsets in text_batches(batch.column("text"), BATCH_BYTES):
+                texts, features, values = word_features(data, offsets)
+                ends = np.searchsorted(texts, np.arange(stop - start), "right").tolist()
+                parts = [pa.array([x[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())
+                         for x in (features, values.astype(np.float16))]
+                yield pa.RecordBatch.from_arrays([*parts, batch.column("grade").slice(start, stop - start)],
+                                                 ["features", "values", "grade"])
 
     sample = texts.mapInArrow(featurize, "features binary, values binary, grade int").orderBy(F.xxhash64("features"), "features").limit(rows).toArrow()
     features = [np.frombuffer(x, dtype=np.int32) for x in sample["features"].to_pylist()]
-    values = [np.frombuffer(x, dtype=np.float32) for x in sample["values"].to_pylist()]
+    values = [np.frombuffer(x, dtype=np.float16) for x in sample["values"].to_pylist()]
     return fit_grades(features, values, sample["grade"].to_numpy().astype(np.int64), n_grades)
 
 
@@ -136,10 +142,12 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            texts, features, values = word_features(batch.column("text"))
-            reach = shared.value.reach(np.bincount(texts, shared.value.weights[features] * values, len(batch)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(reach.sum(axis=1)), pa.array(reach[:, -1])],
-                                             ["doc_id", "expected_grade", "top_probability"])
+            for start, stop, data, offsets in text_batches(batch.column("text"), BATCH_BYTES):
+                texts, features, values = word_features(data, offsets)
+                reach = shared.value.reach(np.bincount(texts, shared.value.weights[features] * values, stop - start))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(start, stop - start), pa.array(reach.sum(axis=1)), pa.array(reach[:, -1])],
+                    ["doc_id", "expected_grade", "top_probability"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(

@@ -41,6 +41,16 @@ def text_buffer(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_batches(column, limit: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Parts of a column with about ``limit`` bytes: first text, one past the last, bytes and starts."""
+    data, offsets = text_buffer(column)
+    start = 0
+    while start < len(column):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield start, stop, data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start]
+        start = stop
+
+
 def _stretches(data: np.ndarray) -> Iterator[tuple[int, int]]:
     """Parts of the data that end after white space or at its end."""
     start = 0
