@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 
 import pandas as pd
 import pytest
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, sorted_rows
 from tillroll.contracts import SOURCE_TABLES
 from tillroll.operators import approx, clean, learning, model, planning, quality, sampling
-from tillroll.plans import layers
-from tillroll.plans import reports
+from tillroll.operators.quality import GateError
+from tillroll.plans import incremental, layers, reports
 from tillroll.sources import files
 from tillroll.sources.landing import scan_landing
 
@@ -218,7 +219,7 @@ def test_extract_merge_in_place_is_idempotent_and_order_free(spark, sf0001, scra
             batch = extract.filter(F.to_date("extracted_at") == F.lit(day))
             incremental.merge_extract_into(spark, path, batch)
             incremental.merge_extract_into(spark, path, batch)
-        assert_same_rows(spark.read.parquet(path).collect(), want)
+        assert_same_rows(incremental.read_sales(spark, path).collect(), want)
 
 
 def test_incremental_refresh_touches_only_affected_dates(spark, sf0001, scratch):
@@ -250,3 +251,55 @@ def test_incremental_refresh_touches_only_affected_dates(spark, sf0001, scratch)
     unaffected_before = [r for r in daily_before if r["sale_date"] not in affected]
     unaffected_after = [r for r in refreshed.collect() if r["sale_date"] not in affected]
     assert sorted_rows(unaffected_before) == sorted_rows(unaffected_after)
+
+
+def _land(spark, source, landing, as_folders, share=1.0):
+    """Copy the source tables, each as a folder of files or as one file named like the table."""
+    os.makedirs(landing, exist_ok=True)
+    for t in SOURCE_TABLES:
+        df = spark.read.parquet(f"{source}/{t}.parquet")
+        if as_folders:
+            df = df.limit(int(df.count() * share)) if share < 1 else df
+            df.repartition(2).write.mode("overwrite").parquet(f"{landing}/{t}.parquet")
+        else:
+            shutil.copyfile(f"{source}/{t}.parquet", f"{landing}/{t}.parquet")
+
+
+def test_new_landing_rebuilds_every_layer(spark, sf0001, scratch):
+    landing, target = f"{scratch}/landing", f"{scratch}/target"
+    _land(spark, sf0001, landing, as_folders=True, share=0.5)
+    counts = lambda rows: {(r["layer"], r["table_name"]): r["row_count"] for r in rows}
+    half = layers.landed_counts(spark, landing)
+    first = counts(layers.run_all_layers(spark, landing, target, half).collect())
+    _land(spark, sf0001, landing, as_folders=True)
+    whole = layers.landed_counts(spark, landing)
+    with pytest.raises(GateError):
+        layers.run_all_layers(spark, landing, target, half)
+    second = counts(layers.run_all_layers(spark, landing, target, whole).collect())
+    assert first["bronze", "sale_records"] == half["sale_records"] < whole["sale_records"]
+    assert second["bronze", "sale_records"] == second["gold", "fact_sales"] == whole["sale_records"]
+
+
+def test_tables_landed_as_folders_are_audited_and_streamed(spark, sf0001, scratch):
+    _land(spark, sf0001, f"{scratch}/folders", as_folders=True)
+    assert all(r["present"] and r["size_bytes"] > 0 for r in files.audit_landing(spark, f"{scratch}/folders").collect())
+    rows = reports.stream_refund_totals(spark, f"{scratch}/folders").collect()
+    assert sorted(map(str, rows)) == sorted(map(str, reports.stream_refund_totals(spark, sf0001).collect()))
+
+
+def test_stopped_merge_leaves_the_stored_sales_intact(spark, sf0001, scratch, monkeypatch):
+    path = f"{scratch}/sales"
+    sales, extract = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("sale_records", "sale_deltas"))
+    incremental.store_sales(sales, path)
+    before = incremental.read_sales(spark, path).count()
+
+    def stopped(rows, *_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", stopped)
+        with pytest.raises(RuntimeError):
+            incremental.merge_extract_into(spark, path, extract)
+    assert incremental.read_sales(spark, path).count() == before
+    merged = incremental.merge_extract_into(spark, path, extract)
+    assert merged.filter("applied_at is not null").count() > 0

@@ -100,7 +100,7 @@ def _cut_points(df: DataFrame, columns: Sequence[str], parts: int, eps: float) -
     # Both side tables hold one row per bracket (at most 3 x (parts - 1)), so they are broadcast.
     offsets = below.join(targets_df, ["measure", "k"])
     hits = (cum.join(F.broadcast(offsets), ["measure", "k"])
-            .filter(F.col("below") + F.col("cum") >= F.col("target"))
+            .filter((F.col("below") < F.col("target")) & (F.col("below") + F.col("cum") >= F.col("target")))
             .groupBy("measure", "k").agg(F.min("v").alias("cut"))
             .collect())
     found = {(r["measure"], r["k"]): r["cut"] for r in hits}

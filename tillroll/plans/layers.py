@@ -12,16 +12,18 @@ lineage between layers.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.contracts import SOURCE_TABLES
 from tillroll.operators import clean, metrics, model, quality
 from tillroll.sources.catalog import publish_table, read_table
-from tillroll.sources.files import audit_landing, enforce_landing
+from tillroll.sources.files import audit_landing, default_manifest, enforce_landing, landed_files
 from tillroll.sources.landing import scan_landing
 
 log = logging.getLogger(__name__)
@@ -138,37 +140,57 @@ def build_gold(spark: SparkSession, target: str, run_ts: dt.datetime | None = No
     return LayerResult("gold", counts, profiles)
 
 
-RECORD_SCHEMA = "layer string, table_name string, row_count bigint"
+RECORD_SCHEMA = "run_id string, at timestamp, layer string, table_name string, row_count bigint"
 
 
 def _records_path(target: str) -> str:
     return f"{target}/_completed"
 
 
-def _completed(spark: SparkSession, target: str) -> dict[str, LayerResult]:
-    """Completion records of the layers that already passed their gates."""
-    path = _records_path(target)
-    # Appending no rows creates the record table on a first run and leaves it alone otherwise.
-    spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(path)
+def run_identity(spark: SparkSession, landing: str, *settings: object) -> str:
+    """A run's id: the same for the same landed files (name, size, time) and settings."""
+    files = landed_files(spark, landing, default_manifest())
+    seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr([*seen, *settings]).encode()).hexdigest()[:16]
+
+
+def _record(spark: SparkSession, target: str, run_id: str, rows: list[tuple[str, str | None, int | None]]) -> None:
+    now = dt.datetime.now()
+    (spark.createDataFrame([(run_id, now, *r) for r in rows], RECORD_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(_records_path(target)))
+
+
+def _completed(spark: SparkSession, target: str, run_id: str) -> dict[str, LayerResult]:
+    """Layers that this run completed and no other run has begun to replace since."""
+    _record(spark, target, run_id, [])  # creates the record table on a first run
+    records = spark.read.parquet(_records_path(target))
+    others = records.filter(F.col("run_id") != run_id).agg(F.max("at")).first()[0]
+    own = records.filter(F.col("run_id") == run_id)
+    own = own.filter(F.col("at") > F.lit(others)) if others else own
     done: dict[str, LayerResult] = {}
-    for r in spark.read.parquet(path).distinct().collect():
-        done.setdefault(r["layer"], LayerResult(r["layer"], {})).counts[r["table_name"]] = r["row_count"]
+    rows = own.collect()
+    for r in rows:
+        if r["layer"] != "started":
+            done.setdefault(r["layer"], LayerResult(r["layer"], {})).counts[r["table_name"]] = r["row_count"]
+    if not rows:
+        _record(spark, target, run_id, [("started", None, None)])
     return done
 
 
-def _mark_done(spark: SparkSession, target: str, result: LayerResult) -> None:
-    rows = [(result.layer, t, int(n)) for t, n in result.counts.items()]
-    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(_records_path(target))
+def _mark_done(spark: SparkSession, target: str, run_id: str, result: LayerResult) -> None:
+    _record(spark, target, run_id, [(result.layer, t, int(n)) for t, n in result.counts.items()])
 
 
 def run_all_layers(spark: SparkSession, landing: str, target: str, expected: Mapping[str, int],
                    run_ts: dt.datetime | None = None, as_of: dt.date | None = None,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", run_id: str | None = None) -> DataFrame:
     """Landing audit, bronze, silver and gold in order, each gated.
 
     Stops at the first failed gate, leaving later layers unwritten. Completed
-    layers are recorded; rerunning after a stop or crash resumes at the first
-    unfinished layer. Returns (layer, table_name, row_count) for all layers.
+    layers are recorded under the run's id; running the same again after a
+    stop or crash resumes at the first unfinished layer. By default the id
+    follows from the landed files, expected counts and dates, so new data,
+    or other expectations, rebuild and gate every layer. Returns (layer, table_name, row_count) for all layers.
     """
     enforce_landing(audit_landing(spark, landing))
     stages = [
@@ -177,7 +199,8 @@ def run_all_layers(spark: SparkSession, landing: str, target: str, expected: Map
                                         bronze_counts=completed_counts("bronze"))),
         ("gold", lambda: build_gold(spark, target, run_ts, as_of, fmt=fmt)),
     ]
-    completed = _completed(spark, target)
+    run_id = run_id or run_identity(spark, landing, sorted(expected.items()), run_ts, as_of, fmt)
+    completed = _completed(spark, target, run_id)
 
     def completed_counts(layer: str) -> dict[str, int] | None:
         done = completed.get(layer)
@@ -188,7 +211,7 @@ def run_all_layers(spark: SparkSession, landing: str, target: str, expected: Map
         done = completed.get(layer)
         if done is None:
             done = run()
-            _mark_done(spark, target, done)
+            _mark_done(spark, target, run_id, done)
             completed[layer] = done
         results.append(done)
     rows = [(r.layer, t, int(n)) for r in results for t, n in r.counts.items()]

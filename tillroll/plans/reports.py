@@ -431,9 +431,12 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
     return layers.build_gold(spark, target, RUN_TS, AS_OF).to_frame(spark)
 
 
-def run_all_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Landing audit, bronze, silver and gold in order, each gated."""
-    target = run_dir(spark, "run_all_layers")
+def run_all_layers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Landing audit, bronze, silver and gold in order, each gated.
+
+    Writes to ``target``, where a stopped run resumes; by default to a new folder.
+    """
+    target = target or run_dir(spark, "run_all_layers")
     return layers.run_all_layers(spark, root, target, layers.landed_counts(spark, root), RUN_TS, AS_OF)
 
 

@@ -29,14 +29,13 @@ def read_landing_stream(spark: SparkSession, folder: str, table: str,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files of ``table`` in ``folder`` as a stream, with the declared schema.
 
-    ``file_glob`` selects the table's files when a folder holds several
-    tables (by default ``<table>*.parquet``).
+    ``file_glob`` names the table's files, or folders of files, when a folder
+    holds several tables (by default ``<table>*.parquet``).
     """
-    reader = (spark.readStream.schema(landing_schema(table))
-              .option("pathGlobFilter", file_glob or f"{table}*.parquet"))
+    reader = spark.readStream.schema(landing_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob or f'{table}*.parquet'}")
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
