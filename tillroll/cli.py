@@ -1,6 +1,6 @@
 """Command line: run one ready-made job on a landing folder.
 
-    spark-submit --py-files tillroll.zip -m tillroll.cli daily_sales /data/landing --output /data/out/daily
+    python -m tillroll daily_sales /data/landing --output /data/out/daily
 
 Without ``--output`` the first rows are printed; with it the result is
 written as Parquet (replacing what was there).
