@@ -11,6 +11,7 @@ functions.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,38 +20,45 @@ BINS = 128
 DIGIT_BITS = 4
 
 
-def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """A hash of each run of ``words`` words; of the whole sequence if it is shorter."""
-    tokens = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashed = F.transform(tokens, lambda w: F.xxhash64(w))
-    runs = lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - (words - 1)),
-                                 lambda i: F.xxhash64(*[F.element_at(h, i + k) for k in range(words)]))
-    # The one-element array gives the words' hashes a name, so they are computed once.
-    return F.element_at(F.transform(F.array(hashed), lambda h: F.when(F.size(h) >= words, runs(h)).when(
-        F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))), 1)
+# Where an empty bin looks for a value, in turn: one row of 128 bins for each try.
+_TRIES = np.random.default_rng(8).integers(0, BINS, (12, BINS)).tolist()
+_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _filled(bins: Column) -> Column:
     """Digits of all bins from an array of (bin, digit), in order of the bin."""
-    lookup = F.map_from_entries(bins)
-    donors = F.map_keys(lookup)
+    numbers = F.sequence(F.lit(0), F.lit(BINS - 1))
 
-    def digit(bin_number):
-        own = F.element_at(lookup, bin_number)
-        donor = F.array_min(F.transform(donors, lambda d: F.struct(F.xxhash64(bin_number, d).alias("turn"), d.alias("bin"))))
-        return F.coalesce(own, F.element_at(lookup, donor["bin"]))
+    def fill(held, lookup):
+        def digit(bin_number):
+            tries = [F.get(held, F.get(F.lit(row), bin_number)) for row in _TRIES]
+            # Few bins are filled if all tries fail; then the filled ones are put in an order of the bin's own.
+            last = F.array_min(F.transform(F.map_keys(lookup), lambda d: F.struct(F.xxhash64(bin_number, d).alias("turn"), d.alias("bin"))))
+            return F.coalesce(F.get(held, bin_number), *tries, F.element_at(lookup, last["bin"]))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), digit), "")
+        return F.array_join(F.transform(numbers, digit), "")
+
+    # One-element arrays give the lookup and the array of digits names, so each is built once.
+    built = F.transform(F.array(F.map_from_entries(bins)), lambda m: F.struct(
+        m.alias("lookup"), F.transform(numbers, lambda b: F.element_at(m, b)).alias("held")))
+    return F.element_at(F.transform(built, lambda x: fill(x["held"], x["lookup"])), 1)
 
 
 def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """``keys`` and the ``fingerprint`` of each text: 128 hexadecimal digits, or
     an empty string for a null text or one without words.
 
-    ``keys`` must tell the rows apart. If the input is already partitioned by
-    some of them, no shuffle is needed.
+    A text of fewer than ``words`` words counts as one run. ``keys`` must tell
+    the rows apart. If the input is already partitioned by some of them, no
+    shuffle is needed.
     """
-    hashes = texts.select(*keys, F.explode_outer(shingle_hashes(F.col(text), words)).alias("hash"))
+    trimmed = F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(_SPACE))
+    split = texts.select(*keys, F.split(trimmed, r"[\x20\x09-\x0D]+").alias("_words"))
+    starts = split.select(*keys, "_words", F.posexplode_outer("_words").alias("_start", "_word")).filter(
+        (F.col("_start") == 0) | (F.col("_start") <= F.size("_words") - words))
+    # Places past the last word are null and leave the hash as it is.
+    run = F.xxhash64("_word", *[F.get("_words", F.col("_start") + k) for k in range(1, words)])
+    hashes = starts.select(*keys, F.when(F.get("_words", F.lit(0)) != "", run).alias("hash"))
     least = hashes.groupBy(*keys, F.shiftrightunsigned("hash", 64 - BINS.bit_length() + 1).cast("int").alias("bin")).agg(
         F.min(F.col("hash")).alias("least"))
     digit = F.lower(F.hex(F.col("least").bitwiseAND((1 << DIGIT_BITS) - 1)))
