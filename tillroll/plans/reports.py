@@ -11,13 +11,15 @@ and ages use ``tillroll.config.AS_OF`` so that reruns are identical.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.config import AS_OF, RUN_TS, run_dir
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
-from tillroll.operators import (approx, clean, deltas, learning, metrics, model, planning, pricing, quality,
-                                sampling, segments)
+from tillroll.operators import (approx, baskets, clean, deltas, duplicates, learning, metrics, model, planning, pricing,
+                                quality, sampling, segments, stock_history)
 from tillroll.plans import incremental, layers
 from tillroll.sources import files
+from tillroll.sources.catalog import publish_table, read_table
 from tillroll.streaming import jobs as streaming
 from tillroll.sources.landing import scan_landing
 
@@ -224,8 +226,49 @@ def top_movers(spark: SparkSession, root: str) -> DataFrame:
     return metrics.top_movers(Landing(spark, root).sales(), k=10)
 
 
+def daily_stock_position(spark: SparkSession, root: str) -> DataFrame:
+    """Stock each store holds on every calendar day, counts carried forward."""
+    return stock_history.daily_stock_position(Landing(spark, root).clean("stock_snapshots"))
+
+
+def sales_by_stock_status(spark: SparkSession, root: str) -> DataFrame:
+    """Effective sales by category and what the store's last count of the product said."""
+    land = Landing(spark, root)
+    return stock_history.sales_by_stock_status(land.sales(), land.clean("stock_snapshots"), land.clean("products"))
+
+
+def supplier_lead_time_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Declared lead time of each supplier against observed days from stock-out to restock."""
+    land = Landing(spark, root)
+    return stock_history.supplier_lead_time_audit(land.clean("suppliers"), land.clean("products"), land.clean("stock_snapshots"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that members buy on the same day, with their lift over chance."""
+    return baskets.products_bought_together(Landing(spark, root).sales())
+
+
 # Quality.
 
+def deduplicate_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge repeated deliveries of a sale; set aside ids that stand for different sales.
+
+    Stores ``sales``, ``quarantine`` and a one-row ``report`` of the rows merged
+    and quarantined below ``target`` (by default a new folder); returns the sales.
+    """
+    out = target or run_dir(spark, "deduplicate_sales")
+    sales = Landing(spark, root).sales()
+    publish_table(duplicates.merge_repeated_sales(sales), f"{out}/merged")
+    merged = read_table(spark, f"{out}/merged")
+    publish_table(merged.filter("not in_conflict").select("sale.*"), f"{out}/sales")
+    publish_table(duplicates.conflicting_sales(sales, merged), f"{out}/quarantine")
+    quarantined = read_table(spark, f"{out}/quarantine").count()
+    publish_table(merged.agg(F.sum("deliveries").alias("rows_read"), F.count_if(~F.col("in_conflict")).alias("rows_kept")).select(
+        "rows_read", (F.col("rows_read") - F.col("rows_kept") - quarantined).alias("rows_merged"),
+        F.lit(quarantined).alias("rows_quarantined")), f"{out}/report")
+    return read_table(spark, f"{out}/sales")
+
+
 def table_census(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every landed table."""
     land = Landing(spark, root)
