@@ -303,3 +303,68 @@ def test_stopped_merge_leaves_the_stored_sales_intact(spark, sf0001, scratch, mo
     assert incremental.read_sales(spark, path).count() == before
     merged = incremental.merge_extract_into(spark, path, extract)
     assert merged.filter("applied_at is not null").count() > 0
+
+
+def test_extract_runs_end_at_the_merged_sales(spark, sf0001, scratch, monkeypatch):
+    target = f"{scratch}/runs"
+    # Made-up stop: the third set of tables is never recorded.
+    real, written = incremental.publish_table, []
+
+    def stopping(df, path):
+        written.append(path)
+        if len(written) == 10:
+            raise RuntimeError("stopped")
+        real(df, path)
+
+    monkeypatch.setattr(incremental, "publish_table", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        reports.process_extract_runs(spark, sf0001, target)
+    monkeypatch.setattr(incremental, "publish_table", real)
+    assert incremental.read_runs(spark, target).count() == 2
+    runs = reports.process_extract_runs(spark, sf0001, target).orderBy("extract_date").collect()
+    assert runs[0]["extract_date"] is None and len({r["extract_date"] for r in runs}) == len(runs)
+    assert sorted_rows(reports.process_extract_runs(spark, sf0001, target).collect()) == sorted_rows(runs)
+    assert runs[-1]["sales_rows"] == reports.upsert_sale_deltas(spark, sf0001).count()
+    last = incremental.read_runs(spark, target).orderBy(F.desc("extract_date")).first()["version"]
+    assert_same_rows(spark.read.parquet(f"{last}/daily_sales").collect(), reports.refresh_sales_incremental(spark, sf0001).collect())
+
+
+def test_strict_load_leaves_malformed_tables_as_they_were(spark, sf0001, scratch):
+    target = f"{scratch}/strict"
+    spark.range(3).write.parquet(f"{target}/silver/products")
+    found = {r["table_name"]: r for r in layers.load_silver_strict(spark, sf0001, target).collect()}
+    raw = spark.read.parquet(f"{sf0001}/products.parquet")
+    bad = sum(1 for r in raw.select("launch_date").collect() if r[0] is not None and not _is_date(r[0]))
+    assert found["products"]["malformed_rows"] == bad > 0 and spark.read.parquet(f"{target}/silver/products").count() == 3
+    assert found["suppliers"]["is_loaded"] and found["suppliers"]["rows_loaded"] == 802
+    with pytest.raises(GateError, match="products"):
+        layers.build_gold_strict(spark, sf0001, target)
+    assert not os.path.exists(f"{target}/gold")
+
+
+def _is_date(text):
+    try:
+        return dt.date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
+def test_named_tables_are_replaced(spark, sf0001):
+    spark.sql("DROP TABLE IF EXISTS gold_fact_sales")
+    spark.range(2).createOrReplaceTempView("untouched")
+    for _ in range(2):
+        found = {r["table_name"]: r for r in reports.publish_named_tables(spark, sf0001).collect()}
+    assert len(found) == 21 and spark.table("untouched").count() == 2
+    assert spark.sql("SELECT count(*) FROM gold_fact_sales").first()[0] == found["gold_fact_sales"]["row_count"]
+    assert found["gold_fact_sales"]["row_count"] == found["silver_sale_records"]["row_count"]
+    assert found["gold_fact_sales"]["column_count"] == len(reports.fact_sales(spark, sf0001).columns)
+
+
+def test_repeated_sales_merge_and_conflicts_are_set_aside(spark, sf001, scratch):
+    kept = reports.deduplicate_sales(spark, sf001, scratch)
+    aside = spark.read.parquet(f"{scratch}/quarantine")
+    distinct = reports.clean_sales(spark, sf001).select(*kept.columns).distinct()
+    assert_same_rows(kept.union(aside).collect(), distinct.collect())
+    assert kept.join(aside, "sale_id").count() == 0 < aside.count()
+    report = spark.read.parquet(f"{scratch}/report").first()
+    assert report["rows_read"] == kept.count() + report["rows_merged"] + report["rows_quarantined"]

@@ -9,6 +9,7 @@ another term of the rule is already false.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,12 @@ def project_contract(df: DataFrame, table: str) -> list[Column]:
     return [_clean_column(df, c) for c in SILVER[table]]
 
 
+def is_malformed(df: DataFrame, table: str) -> Column:
+    """Whether cleaning a landed row would lose a date or whole number that is not one."""
+    lost = [F.col(c.src).isNotNull() & _rule(df, c).isNull() for c in SILVER[table] if c.rule in ("date", "int")]
+    return reduce(Column.__or__, lost, F.lit(False))
+
+
 def clean_suppliers(df: DataFrame, run_ts=None) -> DataFrame:
     """Trim and type suppliers; repeated suppliers are kept."""
     return stamp_layer(df.select(*project_contract(df, "suppliers")), "silver", run_ts)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.contracts import SOURCE_TABLES
 from tillroll.operators import clean, metrics, model, quality
-from tillroll.sources.catalog import publish_table, read_table
+from tillroll.sources.catalog import name_table, publish_table, read_table
 from tillroll.sources.files import audit_landing, default_manifest, enforce_landing, landed_files
 from tillroll.sources.landing import scan_landing
 
@@ -105,6 +105,49 @@ def build_silver(spark: SparkSession, target: str, run_ts: dt.datetime | None =
     return LayerResult("silver", counts, profiles)
 
 
+STRICT_SCHEMA = "table_name string, malformed_rows bigint, is_loaded boolean, rows_loaded bigint"
+
+
+def load_silver_strict(spark: SparkSession, landing: str, target: str, run_ts: dt.datetime | None = None,
+                       tables: Sequence[str] = SOURCE_TABLES, fmt: str = "parquet") -> DataFrame:
+    """Clean landed tables into silver, but only those without malformed dates or numbers.
+
+    What is stored of a table that fails stays as it was. Returns one row per
+    table; ``require_loaded`` stops a run on it before gold.
+    """
+    rows = []
+    for t in tables:
+        df = scan_landing(spark, landing, t)
+        malformed = df.agg(F.count_if(clean.is_malformed(df, t))).first()[0]
+        loaded = 0 if malformed else _write_counted(clean.CLEANERS[t](df, run_ts=run_ts), f"{target}/silver/{t}", fmt)
+        rows.append((t, malformed, not malformed, loaded))
+    return spark.createDataFrame(rows, STRICT_SCHEMA)
+
+
+def require_loaded(report: DataFrame) -> None:
+    """Raise if a strict load left any table out."""
+    failed = [r["table_name"] for r in report.filter("not is_loaded").collect()]
+    if failed:
+        raise quality.GateError(f"malformed values in {', '.join(failed)}")
+
+
+def build_gold_strict(spark: SparkSession, landing: str, target: str, run_ts: dt.datetime | None = None,
+                      as_of: dt.date | None = None, fmt: str = "parquet") -> LayerResult:
+    """Load silver strictly, then build gold from it unless a table failed."""
+    require_loaded(load_silver_strict(spark, landing, target, run_ts, fmt=fmt))
+    return build_gold(spark, target, run_ts, as_of, fmt)
+
+
+def name_layer_tables(spark: SparkSession, target: str, built: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Name each table that ``run_all_layers`` built ``<layer>_<table>`` and report what its name reads."""
+    rows = []
+    for r in built.collect():
+        name = f"{r['layer']}_{r['table_name']}"
+        table = name_table(spark, name, f"{target}/{r['layer']}/{r['table_name']}", fmt)
+        rows.append((name, r["layer"], table.count(), len(table.columns)))
+    return spark.createDataFrame(rows, "table_name string, layer string, row_count bigint, column_count int")
+
+
 def build_gold(spark: SparkSession, target: str, run_ts: dt.datetime | None = None,
                as_of: dt.date | None = None, fmt: str = "parquet") -> LayerResult:
     """Build the star schema and KPI tables from silver; gate on non-empty tables.

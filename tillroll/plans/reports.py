@@ -483,6 +483,17 @@ def run_all_layers(spark: SparkSession, root: str, target: str | None = None) ->
     return layers.run_all_layers(spark, root, target, layers.landed_counts(spark, root), RUN_TS, AS_OF)
 
 
+def strict_silver_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load silver, leaving out every table with a malformed date or number."""
+    return layers.load_silver_strict(spark, root, target or run_dir(spark, "strict_silver_load"), RUN_TS)
+
+
+def publish_named_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build all layers in a new folder, then point the tables' SQL names at it."""
+    target = run_dir(spark, "publish_named_tables")
+    return layers.name_layer_tables(spark, target, run_all_layers(spark, root, target))
+
+
 def export_portable_files(spark: SparkSession, root: str) -> DataFrame:
     """Write each cleaned table as CSV and as portable Parquet."""
     land = Landing(spark, root)
@@ -534,13 +545,23 @@ def stream_apply_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Store fact and daily sales, merge the sale extract, refresh affected dates."""
+    """Store fact and daily sales, merge the sale extract, refresh affected dates and rebuild RFM."""
     out = run_dir(spark, "refresh_sales_incremental")
     land = Landing(spark, root)
     sales, returns = land.raw("sale_records"), land.raw("return_events")
     incremental.build_sales_store(spark, sales, returns, f"{out}/fact", f"{out}/daily", RUN_TS)
-    return incremental.refresh_sales_dates(spark, sales, land.raw("sale_deltas"), returns,
-                                           f"{out}/fact", f"{out}/daily", RUN_TS)
+    daily = incremental.refresh_sales_dates(spark, sales, land.raw("sale_deltas"), returns,
+                                            f"{out}/fact", f"{out}/daily", RUN_TS)
+    incremental.rebuild_rfm(spark, f"{out}/fact", land.raw("members"), f"{out}/customer_rfm")
+    return daily
+
+
+def process_extract_runs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Totals of the sales tables after each extract, kept below ``target`` (by default a new folder)."""
+    land = Landing(spark, root)
+    return incremental.process_extract_runs(
+        spark, land.raw("sale_records"), land.raw("sale_deltas"), land.raw("return_events"), land.raw("members"),
+        target or run_dir(spark, "process_extract_runs"), RUN_TS)
 
 
 # Modelling and planning.
