@@ -63,29 +63,31 @@ class HiddenMarkovModel:
 def expected_counts(model: HiddenMarkovModel, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, moves and emissions over stretches of classes (one a row, -1 after the end)."""
     n, length = stretches.shape
-    shown = np.where(stretches < 0, 0, stretches)
-    seen = stretches >= 0
+    seen = stretches.T >= 0
+    shown = np.where(seen, stretches.T, CLASSES)
     ahead = np.empty((length, n, STATES), dtype=np.float32)
-    emit, step = model.emit.astype(np.float32), model.move.astype(np.float32)
+    step = model.move.astype(np.float32)
+    # Places after the end tell nothing about the state.
+    likely = np.append(model.emit, np.ones((1, STATES)), axis=0).astype(np.float32)[shown]
     now = np.broadcast_to(model.start.astype(np.float32), (n, STATES))
     for t in range(length):
-        now = (now @ step if t else now) * np.where(seen[:, t, None], emit[shown[:, t]], 1)
+        now = (now @ step if t else now) * likely[t]
         now = now / now.sum(axis=1, keepdims=True)
         ahead[t] = now
-    emitted, moves = np.zeros((CLASSES, STATES)), np.zeros((STATES, STATES))
+    moves = np.zeros((STATES, STATES))
     behind = np.ones((n, STATES), dtype=np.float32)
     for t in range(length - 1, -1, -1):
         both = ahead[t] * behind
         both /= both.sum(axis=1, keepdims=True)
-        here = seen[:, t]
-        for s in range(STATES):
-            emitted[:, s] += np.bincount(shown[here, t], both[here, s], CLASSES)
+        ahead[t] = both  # the states of this place; its forward part is no longer needed
         if t:
-            toward = np.where(here[:, None], emit[shown[:, t]], 1) * behind
+            toward = likely[t] * behind
             scale = ((ahead[t - 1] @ step) * toward).sum(axis=1, keepdims=True)
-            moves += (ahead[t - 1][here].T @ (toward / scale)[here]) * step
+            moves += (ahead[t - 1].T @ (toward * (seen[t, :, None] / scale))) * step
             behind = toward @ step.T
             behind /= behind.sum(axis=1, keepdims=True)
+    classes, states = shown[seen], ahead[seen]
+    emitted = np.stack([np.bincount(classes, states[:, s], CLASSES) for s in range(STATES)], axis=1)
     return both.sum(axis=0, dtype=np.float64), moves, emitted
 
 
