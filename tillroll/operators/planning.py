@@ -39,7 +39,7 @@ def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: d
     """Forecast effective units of the next ``horizon`` weeks per store and category.
 
     History is the ``window_weeks`` complete weeks ending before the week of
-    ``history_end`` + 1 day; by default every week from ``history_start`` on. With weeks numbered t = 1..W, the level is the
+    ``history_end`` + 1 day; by default every whole week from ``history_start`` on. With weeks numbered t = 1..W, the level is the
     mean weekly units and the slope that of the least-squares line through all
     W weeks (missing weeks as zero). The forecast for week W + h is the level
     plus the damped trend, ``mean + damping x slope x (W + h - (W + 1) / 2)``,
@@ -49,7 +49,7 @@ def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: d
     """
     last_start = _week_start(history_end + dt.timedelta(days=1)) - dt.timedelta(weeks=1)
     if window_weeks is None:
-        window_weeks = (last_start - _week_start(history_start)).days // 7 + 1
+        window_weeks = (last_start - _week_start(history_start + dt.timedelta(days=6))).days // 7 + 1
     first_start = last_start - dt.timedelta(weeks=window_weeks - 1)
     w = float(window_weeks)
     sum_t = w * (w + 1) / 2
