@@ -181,6 +181,17 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
         1: "Salt & stone\nWagons carry salt now.\nShort.", 2: "", 3: ""}
 
 
+def test_links_do_not_take_the_article_with_them():
+    # Made-up pages, one with damaged words and one in a language without listed stop words.
+    linked = "<p><a href=/>Wagons carry salt</a></p>"
+    short, damaged = "Seven old bridges.", " ".join(["stone%%% des%%% river### les&&&"] * 8)
+    assert extraction.main_text(f"<article><p>{short}</p>{linked}<p>{short}</p></article>") == f"{short}\n{short}"
+    assert extraction.main_text(f"<div>{damaged}</div>") == damaged
+    foreign = "Siedem wozów wiezie sól przez stare mosty, nocą gwiazdy świecą jasno nad rzeką. "
+    pages = f"<div>{linked}</div><p>{foreign}</p><p>{foreign * 4}</p>"
+    assert extraction.main_text(pages) == f"{foreign.strip()}\n{(foreign * 4).strip()}"
+
+
 def test_classifier_rejects_what_it_has_learnt_to(spark):
     # Made-up documents: poor ones shout, toxic ones insult.
     random = np.random.default_rng(4)

@@ -5,7 +5,9 @@ A page is cut into blocks at block-level tags. Parts that are never article text
 or by the words of their class or id. The first pass decides each other block by
 its length, its share of stop words and the share of its text inside links.
 Blocks too short to decide take, in the second pass, the label of the nearest
-decided block.
+decided block. Inside an article, and on pages whose language has other stop
+words, only lists of links count against a block: it goes if it is one, or is
+short and stands in the middle of them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ BLOCKS = frozenset(
 LONG_CHARS, SHORT_CHARS = 200, 70
 STOP_SHARE = 0.15
 LINK_SHARE = 0.4
+# A page with a smaller share of stop words is in a language they don't cover.
+KNOWN_SHARE = 0.1
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -47,6 +51,7 @@ _TAG = re.compile(
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>", re.S | re.I)
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HINT = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[^\W\d_]+")
 GOOD, BAD, UNSURE = "good", "bad", "unsure"
 
 
@@ -128,15 +133,18 @@ def page_blocks(html: str) -> list[tuple[str, float, bool]]:
     return blocks
 
 
-def _first_label(text: str, linked: float, inside: bool) -> str:
+def _stop_words(text: str) -> int:
+    return sum(w in STOP_WORDS for w in _WORD.findall(text.lower()))
+
+
+def _first_label(text: str, linked: float, stop_share: float, lenient: bool) -> str:
     if linked > LINK_SHARE:
         return BAD
     if len(text) < SHORT_CHARS:
         return UNSURE
-    words = text.lower().split()
-    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+    if stop_share >= STOP_SHARE:
         return GOOD
-    return UNSURE if inside or len(text) >= LONG_CHARS else BAD
+    return UNSURE if lenient or len(text) >= LONG_CHARS else BAD
 
 
 def main_text(html: str | None) -> str:
@@ -144,12 +152,22 @@ def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     if any(inside for _, _, inside in blocks):
         blocks = [b for b in blocks if b[2]]
-    labels = [_first_label(*b) for b in blocks]
+    words = [text.count(" ") + 1 for text, _, _ in blocks]
+    stops = [_stop_words(text) for text, _, _ in blocks]
+    prose = [i for i, (_, linked, _) in enumerate(blocks) if linked <= LINK_SHARE]
+    unknown = sum(stops[i] for i in prose) < KNOWN_SHARE * sum(words[i] for i in prose)
+    lenient = [unknown or inside for _, _, inside in blocks]
+    labels = [_first_label(text, linked, stops[i] / words[i], lenient[i]) for i, (text, linked, _) in enumerate(blocks)]
     decided = [i for i, x in enumerate(labels) if x != UNSURE]
     kept, after = [], 0
     for i, (text, _, _) in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
             after += 1
+        if lenient[i] and labels[i] == UNSURE:
+            around = labels[max(i - 2, 0):i] + labels[i + 1:i + 3]
+            if len(text) >= SHORT_CHARS or around != [BAD] * 4:
+                kept.append(text)
+            continue
         near = [decided[k] for k in (after - 1, after) if 0 <= k < len(decided)]
         nearest = min((abs(k - i) for k in near), default=0)
         labelled = {labels[k] for k in near if abs(k - i) == nearest}
