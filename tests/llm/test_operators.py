@@ -192,6 +192,19 @@ def test_links_do_not_take_the_article_with_them():
     assert extraction.main_text(pages) == f"{foreign.strip()}\n{(foreign * 4).strip()}"
 
 
+def test_wrappers_and_teasers_do_not_take_the_article_with_them():
+    # Made-up pages.
+    first, second = "The wagons carry the salt across the old bridges and the river. " * 4, "It is light under the bridge in the night. " * 6
+    text = f"{first.strip()}\n{second.strip()}"
+    body = f"<p>{first}</p><p>{second}</p>"
+    side = "<div class=sidebar>Seven of the stones</div>"
+    for page in (f"<div class='content has-sidebar'><article>{body}</article>{side}</div>", f"<form id=f>{body}{side}</form>",
+                 f"<div class='content has-sidebar'>{body}{side}</div>",
+                 "".join(f"<div class='elementor-widget-container'><p>{p}</p></div>" for p in (first, second)),
+                 f"<div id=text>{body}</div><div class=related><article><a href=/>The other bridge</a></article></div>"):
+        assert extraction.main_text(page) == text
+
+
 def test_classifier_rejects_what_it_has_learnt_to(spark):
     # Made-up documents: poor ones shout, toxic ones insult.
     random = np.random.default_rng(4)

@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags. Parts that are never article text
 (scripts, menus, forms, side columns, adverts, comments) are left out by element
-or by the words of their class or id. The first pass decides each other block by
+or by the words of their class or id. Forms and such classes don't count where
+they surround an article or most of the page's text. The first pass decides each other block by
 its length, its share of stop words and the share of its text inside links.
 Blocks too short to decide take, in the second pass, the label of the nearest
 decided block. Inside an article, and on pages whose language has other stop
@@ -13,7 +14,9 @@ short and stands in the middle of them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html import unescape
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +28,8 @@ STOP_WORDS = frozenset(
     "al con del el ella los las lo más no para por se su sus una y".split())
 
 # Elements whose text is no part of an article, and words of class or id that say the same.
-SKIPPED = frozenset("aside button dialog footer form menu nav select".split())
+SKIPPED = frozenset("aside button dialog footer menu nav select".split())
+COMMENTS = frozenset(("comment", "comments"))
 SKIPPED_HINTS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
@@ -55,21 +59,45 @@ _WORD = re.compile(r"[^\W\d_]+")
 GOOD, BAD, UNSURE = "good", "bad", "unsure"
 
 
-def _is_skipped(name: str, attributes: str) -> bool:
+def _signs(name: str, attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is never article text, and the names that say it may be none."""
     if name in SKIPPED:
-        return True
+        return True, set()
+    signs = {name} if name in ("form", "header") else set()
     if name in ("html", "body", "main") or not attributes:
-        return False
+        return False, signs
     for key, value in _NAMED.findall(attributes):
-        words = SKIPPED_ROLES if key.lower() == "role" else SKIPPED_HINTS
-        if not words.isdisjoint(_HINT.findall(value.lower())):
-            return name != "article" or "comment" in value.lower()
-    return False
-
-
-def _regions(tags: list[tuple[bool, str, str]]) -> tuple[list[int], list[int]]:
+        hints = SKIPPED_ROLES if key.lower() == "role" else SKIPPED_HINTS
+        found = {x for x in value.strip("\"'").lower().split() if not hints.isdisjoint(_HINT.findall(x))}
+        if name == "article" and any("comment" in x for x in found):
+            return True, set()
+        signs |= found
+    return False, set() if name == "article" else signs
+
+
+def _covered(spans: list[tuple[int, int]], size: int) -> list[int]:
+    """How many of the spans each place from 0 to ``size`` lies in."""
+    marks = [0] * (size + 1)
+    for start, stop in spans:
+        marks[start] += 1
+        marks[stop] -= 1
+    return list(accumulate(marks))
+
+
+def _weights(tags: list[tuple[bool, str, str]], texts: list[str], skipped: list[int]) -> tuple[list[int], list[int]]:
+    """Stop words, or letters if the page has hardly any, and letters of the text after each tag, outside links."""
+    words, in_link = [], False
+    for (closing, name, _), text, out in zip(tags, texts, skipped):
+        in_link = not closing if name == "a" else in_link and name not in BLOCKS
+        words.append([] if in_link or out or text.isspace() else _WORD.findall(text.lower()))
+    stops = [len([w for w in found if w in STOP_WORDS]) for found in words]
+    known = sum(stops) >= KNOWN_SHARE * sum(map(len, words))
+    letters = [sum(map(len, found)) for found in words]
+    return stops if known else letters, letters
+
+
+def _regions(tags: list[tuple[bool, str, str]], texts: list[str]) -> tuple[list[int], list[int]]:
     """How many skipped elements, and how many articles, surround the text after each tag."""
-    skipped, article = [0] * (len(tags) + 1), [0] * (len(tags) + 1)
     opened: dict[str, list[int]] = {}
     spans = []
     for i, (closing, name, _) in enumerate(tags):
@@ -78,19 +106,45 @@ def _regions(tags: list[tuple[bool, str, str]]) -> tuple[list[int], list[int]]:
         elif opened.get(name):
             spans.append((opened[name].pop(), i, name))
     spans += [(i, len(tags), name) for name in ("article", "main") for i in opened.get(name, ())]
-    for start, stop, name in spans:
-        mark = skipped if _is_skipped(name, tags[start][2]) else article if name in ("article", "main") else None
-        if mark is not None:
-            mark[start] += 1
-            mark[stop] -= 1
-    for marks in (skipped, article):
-        for i in range(1, len(marks)):
-            marks[i] += marks[i - 1]
-    for start, stop, name in spans:  # A page's header goes, an article's holds its title.
-        if name == "header" and not article[start]:
-            for i in range(start, stop):
-                skipped[i] += 1
-    return skipped, article
+    never, articles, doubtful = [], [], []
+    for start, stop, name in sorted(spans):
+        out, signs = _signs(name, tags[start][2])
+        if out:
+            never.append((start, stop))
+        elif name in ("article", "main"):
+            articles.append((start, stop))
+        elif signs:
+            doubtful.append((start, stop, signs))
+    # Comments can be longer than the article, so their length says nothing.
+    starts = [start for start, _ in articles]
+    never += [(start, stop) for start, stop, signs in doubtful
+              if not COMMENTS.isdisjoint(signs) and bisect_left(starts, start) == bisect_left(starts, stop)]
+    article = _covered(articles, len(tags))
+    held, letters = (list(accumulate(x, initial=0)) for x in _weights(tags, texts, _covered(never, len(tags))))
+    # An article with less than a tenth of the largest one's text only points to another page.
+    largest = max((held[stop] - held[start] for start, stop in articles), default=0)
+    begins = [0] * len(tags)
+    for start, stop in articles:
+        begins[start] = int(10 * (held[stop] - held[start]) >= largest)
+    begun = list(accumulate(begins, initial=0))
+    has_article = any(letters[stop] > letters[start] for start, stop in articles)
+
+    small = []
+    shares: dict[tuple[str, bool], tuple[int, int, int]] = {}
+    for start, stop, signs in doubtful:
+        if begun[stop] > begun[start]:
+            continue
+        inside = article[start] > 0
+        # A page's header goes, an article's holds its title.
+        small.append((start, stop, {(sign, inside) for sign in signs if not (inside and sign == "header")}))
+        for sign in small[-1][2]:
+            weight, size, end = shares.get(sign, (0, 0, 0))
+            if start >= end:
+                shares[sign] = weight + held[stop] - held[start], size + letters[stop] - letters[start], stop
+    # A name says nothing if its elements hold most of the text. Beside a very short article, an advert can do so too.
+    common = {sign for sign, (weight, size, _) in shares.items()
+              if 2 * weight > held[-1] and (sign[1] or not has_article or size >= LONG_CHARS)}
+    return _covered(never + [(start, stop) for start, stop, signs in small if signs - common], len(tags)), article
 
 
 def page_blocks(html: str) -> list[tuple[str, float, bool]]:
@@ -102,7 +156,7 @@ def page_blocks(html: str) -> list[tuple[str, float, bool]]:
         name = m[3] or m[6]
         tags.append((bool(m[2] or m[5]), name.lower(), m[4] or m[7] or "") if name else (True, "", ""))
     texts.append(html[end:])
-    skipped, article = _regions(tags)
+    skipped, article = _regions(tags, texts[1:])
     blocks, parts, linked, in_link = [], [], 0, False
 
     def close(inside):
@@ -134,7 +188,7 @@ def page_blocks(html: str) -> list[tuple[str, float, bool]]:
 
 
 def _stop_words(text: str) -> int:
-    return sum(w in STOP_WORDS for w in _WORD.findall(text.lower()))
+    return len([w for w in _WORD.findall(text.lower()) if w in STOP_WORDS])
 
 
 def _first_label(text: str, linked: float, stop_share: float, lenient: bool) -> str:
@@ -150,12 +204,14 @@ def _first_label(text: str, linked: float, stop_share: float, lenient: bool) ->
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in order, one a line; empty if it has none."""
     blocks = page_blocks(html or "")
-    if any(inside for _, _, inside in blocks):
-        blocks = [b for b in blocks if b[2]]
     words = [text.count(" ") + 1 for text, _, _ in blocks]
     stops = [_stop_words(text) for text, _, _ in blocks]
     prose = [i for i, (_, linked, _) in enumerate(blocks) if linked <= LINK_SHARE]
     unknown = sum(stops[i] for i in prose) < KNOWN_SHARE * sum(words[i] for i in prose)
+    weights = {i: len(blocks[i][0]) if unknown else stops[i] for i in prose}
+    in_articles = [i for i, (_, _, inside) in enumerate(blocks) if inside]
+    if in_articles and 2 * sum(weights.get(i, 0) for i in in_articles) >= sum(weights.values()):
+        blocks, words, stops = ([x[i] for i in in_articles] for x in (blocks, words, stops))
     lenient = [unknown or inside for _, _, inside in blocks]
     labels = [_first_label(text, linked, stops[i] / words[i], lenient[i]) for i, (text, linked, _) in enumerate(blocks)]
     decided = [i for i, x in enumerate(labels) if x != UNSURE]
