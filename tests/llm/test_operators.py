@@ -129,8 +129,10 @@ def test_suffix_order_of_random_texts():
             assert prefixes == sorted(prefixes)
 
 
-def test_repeats_equal_brute_force(docs, no_docs, rows, monkeypatch):
+@pytest.mark.parametrize("anchor_bytes", [repeats.ANCHOR_BYTES, 100])
+def test_repeats_equal_brute_force(docs, no_docs, rows, monkeypatch, anchor_bytes):
     monkeypatch.setattr(repeats, "STRETCH", 512)
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", anchor_bytes)
     first = {}
     for i, t, *_ in sorted(rows):
         data = (t or "").encode()
@@ -147,6 +149,17 @@ def test_repeats_equal_brute_force(docs, no_docs, rows, monkeypatch):
     assert repeats.repeat_report(no_docs).count() == repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_a_common_line_is_spread_over_gatherings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GATHERED_BYTES", 4000)
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 4000)
+    random = np.random.default_rng(3)
+    word = lambda: "".join(random.choice(list("abcdefghijklmnop"), 40))
+    docs = spark.createDataFrame([(i, f"{word()} All rights reserved by us. {word()}") for i in range(2000)], "doc_id long, text string")
+    sizes = repeats.shared_stretches(docs).groupBy("gathering").agg(
+        F.sum(F.aggregate("parts", F.lit(0), lambda n, p: n + F.octet_length(p))).alias("size"))
+    assert sizes.agg(F.max("size")).first()[0] < 80_000
+
+
 def test_fingerprints_estimate_shared_wording(docs, no_docs, spark):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint(docs.select("doc_id", "text"), ["doc_id"]).collect()}
     assert found[15] == found[27] and found[33] == found[36] == found[39] == ""

@@ -14,7 +14,9 @@ parts, so equal runs have equal anchors wherever they lie. Three passes follow:
 
 Within a batch of documents, only the first document with an anchor or stretch
 is sent on for the others, so a passage that very many documents share
-reaches one task once for each batch.
+reaches one task once for each batch. A common line with other text around it in
+each document gives its anchor many different stretches; beyond a limit, these
+are cut into single runs and gathered by a hash of the run instead.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ LENGTH = 50
 ANCHOR = 24
 STRETCH = 1 << 17
 GATHERED_BYTES = 2 << 20
+ANCHOR_BYTES = 1 << 20
 
 _BYTE = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -45,8 +48,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches of run starts with one anchor: their first, one past the last, anchor and text."""
-    first, last, anchors = [], [], []
+    """Stretches of run starts with one anchor: their first, one past the last, anchor, text and a hash of their bytes."""
+    first, last, anchors, hashes = [], [], [], []
     up, down = powers(2 * STRETCH)
     for start in range(0, len(data) - LENGTH + 1, STRETCH):
         part = data[start:start + STRETCH + LENGTH - 1]
@@ -68,14 +71,51 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
         changes = np.append(True, (least[1:] != least[:-1]) | (real[1:] != real[:-1]))
         begins = np.flatnonzero(changes)
         stops = np.append(begins[1:], n)
-        kept = real[begins]
-        first.append(begins[kept] + start)
-        last.append(stops[kept] + start)
-        anchors.append(_mixed(least[begins[kept]]))
+        begins, stops = begins[real[begins]], stops[real[begins]]
+        first.append(begins + start)
+        last.append(stops + start)
+        anchors.append(_mixed(least[begins]))
+        hashes.append((total[stops + LENGTH - 1] - total[begins]) * down[begins])
     if not first:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     first = np.concatenate(first)
-    return first, np.concatenate(last), np.concatenate(anchors), np.searchsorted(offsets, first, "right") - 1
+    texts = np.searchsorted(offsets, first, "right") - 1
+    return first, np.concatenate(last), np.concatenate(anchors), texts, np.concatenate(hashes)
+
+
+def single_runs(data: np.ndarray, first: np.ndarray, last: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches cut into runs: their first, one past the last, hash and text.
+
+    Neighbours are equal only where one byte is repeated. They stay together in
+    powers of two, so that few different stretches have the same hash.
+    """
+    sizes = last - first
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = np.zeros(len(at), dtype=np.uint64)
+    for i in range(LENGTH):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + _BYTE[data[at + i]]
+    begins = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(at)])
+    left = np.diff(np.append(begins, len(at)))
+    first, hashes, texts = at[begins], _mixed(hashes[begins]), texts[owner[begins]]
+    out = []
+    while len(left):
+        size = 1 << np.log2(left).astype(np.int64)
+        out.append((first, first + size, hashes, texts))
+        more = left > size
+        first, left, hashes, texts = (first + size)[more], (left - size)[more], hashes[more], texts[more]
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _different_bytes(anchors: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The size of each stretch, or 0 if another with its anchor is equal; anchors are in order."""
+    same = anchors[1:] == anchors[:-1]
+    several = np.flatnonzero((np.append(same, False) | np.append(False, same))[:len(anchors)])
+    several = several[np.lexsort((hashes[several], anchors[several]))]
+    equal = (anchors[several[1:]] == anchors[several[:-1]]) & (hashes[several[1:]] == hashes[several[:-1]])
+    sizes = sizes.copy()
+    sizes[several[1:][equal]] = 0
+    return sizes
 
 
 def _gathering(anchors: np.ndarray, gatherings: int) -> np.ndarray:
@@ -95,26 +135,32 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _shared_anchors(texts: DataFrame, gatherings: int) -> DataFrame:
-    """``doc_id`` and ``code`` of each of its anchors that other documents have too."""
+    """``doc_id`` and ``code`` of each of its anchors that other documents have too.
+
+    A null ``doc_id`` has the anchors with more than ``ANCHOR_BYTES`` of different stretches.
+    """
     def ask(batches):
         import pyarrow as pa
 
         for number, batch in enumerate(batches):
             ids = batch.column("doc_id").to_numpy()
-            _, _, anchors, texts = anchored_runs(*text_buffer(batch.column("text")))
+            begin, end, anchors, texts, hashes = anchored_runs(*text_buffer(batch.column("text")))
             order = np.lexsort((texts, anchors))
             anchors, texts = anchors[order], texts[order]
+            sizes = np.append(0, np.cumsum(_different_bytes(anchors, hashes[order], (end - begin)[order] + LENGTH - 1)))
+            sizes = np.diff(sizes[np.append(np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)]), len(anchors))])
             new = np.append(True, (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1]))[:len(anchors)]
             anchors, docs = anchors[new], ids[texts[new]]
             first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)])
             times = np.diff(np.append(first, len(anchors)))
             several = np.repeat(times > 1, times)
-            rows = [(g, _code(anchors[first[p]]).tobytes(), docs[first[p]].tobytes(), (times[p] > 1).tobytes())
+            rows = [(g, _code(anchors[first[p]]).tobytes(), docs[first[p]].tobytes(), (times[p] > 1).tobytes(),
+                     sizes[p].astype(np.uint32).tobytes())
                     for g, p in _groups(_gathering(anchors[first], gatherings))]
-            rows += [((number + d) % gatherings, _code(anchors[several][p]).tobytes(), docs[several][p].tobytes(), None)
+            rows += [((number + d) % gatherings, _code(anchors[several][p]).tobytes(), docs[several][p].tobytes(), None, None)
                      for d, p in _groups(docs[several] % 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, (
-                pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["gathering", "codes", "docs", "known"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, (
+                pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()))], ["gathering", "codes", "docs", "known", "sizes"])
 
     def answer(rows):
         import pandas as pd
@@ -125,20 +171,25 @@ def _shared_anchors(texts: DataFrame, gatherings: int) -> DataFrame:
         codes, docs, known = join(asked["codes"], np.uint32), join(asked["docs"], np.int64), join(asked["known"], bool)
         order = np.argsort(codes, kind="stable")
         codes, docs, known = codes[order], docs[order], known[order]
+        sizes = np.append(0, np.cumsum(join(asked["sizes"], np.uint32)[order], dtype=np.int64))
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+        large = codes[first[np.diff(sizes[np.append(first, len(codes))]) > ANCHOR_BYTES]]
         same = codes[1:] == codes[:-1]
         found = (np.append(same, False) | np.append(False, same))[:len(codes)] & ~known
-        codes = np.concatenate([codes[found], join(told["codes"], np.uint32)])
-        docs = np.concatenate([docs[found], join(told["docs"], np.int64)])
-        return pd.DataFrame({"doc_id": docs, "code": codes.view(np.int32)})
+        codes = np.concatenate([codes[found], join(told["codes"], np.uint32), large])
+        docs = np.concatenate([docs[found], join(told["docs"], np.int64), np.zeros(len(large), np.int64)])
+        missing = np.arange(len(docs)) >= len(docs) - len(large)
+        return pd.DataFrame({"doc_id": pd.arrays.IntegerArray(docs, missing), "code": codes.view(np.int32)})
 
-    asked = texts.mapInArrow(ask, "gathering long, codes binary, docs binary, known binary")
+    asked = texts.mapInArrow(ask, "gathering long, codes binary, docs binary, known binary, sizes binary")
     return asked.groupBy("gathering").applyInPandas(answer, "doc_id long, code int")
 
 
-def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of spans to remove; they may overlap.
+def _gathered_stretches(texts: DataFrame, gatherings: int, large: np.ndarray) -> DataFrame:
+    """Stretches with shared anchors, and spans already known to go, by ``gathering``.
 
-    ``texts`` has ``doc_id``, ``text`` and ``codes``, the anchors it shares.
+    ``texts`` has ``doc_id``, ``text`` and ``codes``, the anchors it shares;
+    stretches with an anchor in ``large`` are cut into runs.
     """
     def ask(batches):
         import pyarrow as pa
@@ -146,12 +197,16 @@ def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
         for number, batch in enumerate(batches):
             ids = batch.column("doc_id").to_numpy()
             data, offsets = text_buffer(batch.column("text"))
-            first, last, anchors, texts = anchored_runs(data, offsets)
+            first, last, anchors, texts, _ = anchored_runs(data, offsets)
             codes = batch.column("codes")
             shared = codes.flatten().to_numpy().view(np.uint32).astype(np.uint64)
             marks = shared | np.repeat(np.arange(len(codes), dtype=np.uint64), codes.value_lengths()) << np.uint64(32)
             kept = np.isin(_code(anchors).astype(np.uint64) | texts.astype(np.uint64) << np.uint64(32), marks)
             first, last, anchors, texts = first[kept], last[kept], anchors[kept], texts[kept]
+            cut = np.isin(_code(anchors), large)
+            if cut.any():
+                runs = single_runs(data, first[cut], last[cut], texts[cut])
+                first, last, anchors, texts = (np.concatenate([x[~cut], y]) for x, y in zip((first, last, anchors, texts), runs))
             docs, begin = ids[texts], first - offsets[texts]
             whole = data.tobytes()
             owner: dict[bytes, int] = {}
@@ -176,6 +231,11 @@ def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
                 pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary()))],
                 ["gathering", "parts", "docs", "starts", "stops"])
 
+    return texts.mapInArrow(ask, "gathering long, parts array<binary>, docs binary, starts binary, stops binary")
+
+
+def _repeated_spans(stretches: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop`` of spans to remove; they may overlap."""
     def answer(rows):
         import pandas as pd
 
@@ -189,8 +249,7 @@ def _repeated_spans(texts: DataFrame, gatherings: int) -> DataFrame:
         docs, starts, stops = (np.concatenate(x) for x in zip(*found))
         return pd.DataFrame({"doc_id": docs, "start": starts, "stop": stops})
 
-    asked = texts.mapInArrow(ask, "gathering long, parts array<binary>, docs binary, starts binary, stops binary")
-    return asked.groupBy("gathering").applyInPandas(answer, "doc_id long, start long, stop long")
+    return stretches.groupBy("gathering").applyInPandas(answer, "doc_id long, start long, stop long")
 
 
 def _removed(parts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -237,6 +296,17 @@ def merged_spans(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.append(new[1:], True)]], axis=1)
 
 
+def shared_stretches(docs: DataFrame) -> DataFrame:
+    """The stretches to compare, gathered so that equal runs meet and no gathering is large."""
+    texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    gatherings = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GATHERED_BYTES + 1
+    shared = stored(_shared_anchors(texts, gatherings).groupBy(F.col("doc_id").alias("shared_id"))
+                    .agg(F.collect_list("code").alias("codes")), "shared-anchors")
+    some = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text", "codes")
+    large = shared.filter("shared_id is null").select("codes").first()
+    return _gathered_stretches(some, gatherings, np.array(large[0] if large else [], dtype=np.int32).view(np.uint32))
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every document that loses bytes, as a stored table.
 
@@ -244,19 +314,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     the text's UTF-8 bytes, in order. ``doc_id`` is a long; rows that repeat
     one count as one document.
     """
-    texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    gatherings = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GATHERED_BYTES + 1
-    shared = stored(_shared_anchors(texts, gatherings).groupBy(F.col("doc_id").alias("shared_id"))
-                    .agg(F.collect_list("code").alias("codes")), "shared-anchors")
-    some = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text", "codes")
-
     @F.pandas_udf("binary")
     def merge(starts, stops):
         import pandas as pd
 
         return pd.Series([merged_spans(np.stack(pair, axis=1)).tobytes() for pair in zip(starts, stops)])
 
-    spans = _repeated_spans(some, gatherings).groupBy("doc_id").agg(
+    spans = _repeated_spans(shared_stretches(docs)).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     return stored(spans.select("doc_id", merge("starts", "stops").alias("spans")), "repeated-spans")
 
