@@ -146,6 +146,25 @@ def test_forecast_matches_least_squares_and_beats_zero(spark, sf001, sales001):
     assert err_model < 1.2 * err_level
 
 
+def test_planning_follows_the_dates_in_the_sales(spark):
+    days = [dt.date(2027, 3, 1) + dt.timedelta(days=i) for i in range(30)]  # Four whole weeks and two days.
+    sales = spark.createDataFrame([("s", "p", 2, d, True, False) for d in days],
+                                  "store_id string, product_id string, quantity int, sale_date date, is_valid boolean, is_cancelled boolean")
+    products = spark.createDataFrame([("p", "c", "u")], "product_id string, category string, supplier_id string")
+    suppliers = spark.createDataFrame([("u", 3)], "supplier_id string, lead_time_days int")
+    stock = spark.createDataFrame([("s", "p", days[-1], 1, 10, 20, 5)], "store_id string, product_id string, snapshot_date date, "
+                                  "inventory_id int, stock_on_hand int, reorder_point int, safety_stock int")
+    ahead = planning.weekly_demand_forecast(sales, products).orderBy("week_start").collect()
+    assert [(r["week_start"], r["forecast_units"]) for r in ahead] == [
+        (dt.date(2027, 3, 29) + dt.timedelta(weeks=i), 14.0) for i in range(4)]
+    assert planning.weekly_demand_forecast(sales.filter("sale_date < '2027-03-08'"), products).first()["forecast_units"] == 14.0
+    assert planning.weekly_demand_forecast(sales.limit(0), products).count() == 0
+    assert planning.replenishment_orders(stock, products, suppliers, sales).first()["daily_demand"] == 2.0
+    turnover = planning.store_stock_turnover(sales, stock, products).first()
+    assert (turnover["units_sold"], turnover["snapshot_days"], turnover["turnover"]) == (60, 1, 6.0)
+    assert planning.store_stock_turnover(sales.limit(0), stock, products).first()["snapshot_days"] == 1
+
+
 def test_replenishment_brute_force(spark, sf0001):
     land = reports.Landing(spark, sf0001)
     out = reports.replenishment_orders(spark, sf0001).toPandas()

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import PERIOD_END, PERIOD_START
 from tillroll.operators.metrics import one_per_key
 from tillroll.operators.model import is_effective
 
@@ -24,6 +23,15 @@ def _week_start(d: dt.date) -> dt.date:
     return d - dt.timedelta(days=d.weekday())
 
 
+def sales_period(sales: DataFrame, start: dt.date | None = None,
+                 end: dt.date | None = None) -> tuple[dt.date | None, dt.date | None]:
+    """First and last date of the effective sales, unless given; None without any."""
+    if start is None or end is None:
+        first, last = sales.filter(is_effective()).agg(F.min("sale_date"), F.max("sale_date")).first()
+        start, end = start or first, end or last
+    return start, end
+
+
 def weekly_units(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Effective units per store, category and week (weeks start on Monday)."""
     cat = one_per_key(products, "product_id", "category")
@@ -33,13 +41,15 @@ def weekly_units(sales: DataFrame, products: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").cast("double").alias("units")))
 
 
-def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: dt.date = PERIOD_END,
+def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: dt.date | None = None,
                            window_weeks: int | None = None, horizon: int = 4, damping: float = 0.25,
-                           history_start: dt.date = PERIOD_START) -> DataFrame:
+                           history_start: dt.date | None = None) -> DataFrame:
     """Forecast effective units of the next ``horizon`` weeks per store and category.
 
     History is the ``window_weeks`` complete weeks ending before the week of
-    ``history_end`` + 1 day; by default every whole week from ``history_start`` on. With weeks numbered t = 1..W, the level is the
+    ``history_end`` + 1 day; by default every whole week from ``history_start`` on.
+    The history starts and ends with the first and last effective sale unless
+    given. Without a whole week there is no forecast. With weeks numbered t = 1..W, the level is the
     mean weekly units and the slope that of the least-squares line through all
     W weeks (missing weeks as zero). The forecast for week W + h is the level
     plus the damped trend, ``mean + damping x slope x (W + h - (W + 1) / 2)``,
@@ -47,19 +57,23 @@ def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: d
     the retail history a damped trend forecasts better than the raw line,
     whose slope over a few months is mostly noise.
     """
+    if window_weeks is None or history_end is None:
+        # Without sales there is nothing to forecast, whatever the dates.
+        history_start, history_end = (d or dt.date(2000, 1, 1) for d in sales_period(sales, history_start, history_end))
     last_start = _week_start(history_end + dt.timedelta(days=1)) - dt.timedelta(weeks=1)
     if window_weeks is None:
-        window_weeks = (last_start - _week_start(history_start + dt.timedelta(days=6))).days // 7 + 1
+        window_weeks = max(0, (last_start - _week_start(history_start + dt.timedelta(days=6))).days // 7 + 1)
     first_start = last_start - dt.timedelta(weeks=window_weeks - 1)
     w = float(window_weeks)
     sum_t = w * (w + 1) / 2
     sum_tt = w * (w + 1) * (2 * w + 1) / 6
+    spread = w * sum_tt - sum_t * sum_t or 1.0  # A single week has no slope.
     weeks = (weekly_units(sales, products)
              .filter(F.col("week_start").between(F.lit(first_start), F.lit(last_start)))
              .withColumn("t", (F.datediff("week_start", F.lit(first_start)) / 7 + 1).cast("double")))
     series = weeks.groupBy("store_id", "category").agg(
         F.sum("units").alias("sum_y"), F.sum(F.col("t") * F.col("units")).alias("sum_ty"))
-    slope = (F.lit(w) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(w * sum_tt - sum_t * sum_t)
+    slope = (F.lit(w) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(spread)
     fitted = series.select("store_id", "category", slope.alias("slope"),
                            (F.col("sum_y") / F.lit(w)).alias("mean_units"))
     ahead = fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -74,16 +88,18 @@ def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: d
 
 
 def replenishment_orders(stock: DataFrame, products: DataFrame, suppliers: DataFrame, sales: DataFrame,
-                         as_of: dt.date = PERIOD_END, demand_days: int = 28, review_days: int = 7,
+                         as_of: dt.date | None = None, demand_days: int = 28, review_days: int = 7,
                          default_lead_days: int = 7) -> DataFrame:
     """Suggested reorder quantities for store-product pairs at or below the reorder point.
 
     Demand is the average daily effective units of the pair over the
-    ``demand_days`` ending at ``as_of``. The order brings stock up to the
+    ``demand_days`` ending at ``as_of``, by default the date of the last
+    effective sale. The order brings stock up to the
     demand over the supplier's lead time plus one review period, plus the
     safety stock: ``ceil(demand x (lead + review)) + safety - stock``, never
     below zero. Unknown suppliers use ``default_lead_days``.
     """
+    as_of = as_of or sales_period(sales)[1] or dt.date(2000, 1, 1)  # Without sales any date does.
     start = as_of - dt.timedelta(days=demand_days - 1)
     demand = (sales.filter(is_effective() & F.col("sale_date").between(F.lit(start), F.lit(as_of)))
               .groupBy("store_id", "product_id")
@@ -112,9 +128,11 @@ def replenishment_orders(stock: DataFrame, products: DataFrame, suppliers: DataF
 
 
 def store_stock_turnover(sales: DataFrame, stock: DataFrame, products: DataFrame,
-                         period_start: dt.date = PERIOD_START, period_end: dt.date = PERIOD_END) -> DataFrame:
+                         period_start: dt.date | None = None, period_end: dt.date | None = None) -> DataFrame:
     """Stock turnover per store and category over the period.
 
+    The period runs from the first to the last effective sale unless given.
+
     ``units_sold`` are the effective units sold in the period. Stock on hand
     is summed per store, category and snapshot day, then averaged over the
     days with a snapshot (``snapshot_days``); turnover is units sold over
@@ -124,8 +142,12 @@ def store_stock_turnover(sales: DataFrame, stock: DataFrame, products: DataFrame
     """
     cat = one_per_key(products, "product_id", "category")
 
+    period_start, period_end = sales_period(sales, period_start, period_end)
+
     def in_period(c: str):
-        return F.col(c).between(F.lit(period_start), F.lit(period_end))
+        # Without sales, the period is open.
+        after = F.col(c) >= F.lit(period_start) if period_start else F.col(c).isNotNull()
+        return after & (F.col(c) <= F.lit(period_end)) if period_end else after
 
     sold = (sales.filter(is_effective() & in_period("sale_date"))
             .join(cat, "product_id", "left")
