@@ -193,6 +193,14 @@ def test_clusters_assign_nearest_centre(spark, sf0001):
     assert list(means.index[means.argsort()]) == sorted(means.index)
 
 
+def test_customers_without_recency_form_their_own_cluster(spark):
+    rfm = spark.createDataFrame([(f"c{i}", i if i % 5 else None, i, 10.0 * i) for i in range(1, 21)],
+                                "customer_id string, recency_days int, frequency long, monetary double")
+    found = {r["customer_id"]: r["cluster"] for r in learning.customer_clusters(rfm, k=3).collect()}
+    assert len(found) == 20 and {c for c, group in found.items() if group == 3} == {"c5", "c10", "c15", "c20"}
+    assert learning.customer_clusters(rfm.filter("recency_days is null"), k=3).count() == 4
+
+
 def test_return_propensity_calibrated_on_holdout(spark, sf001):
     land = reports.Landing(spark, sf001)
     everything = learning.return_propensity(land.fact(), land.clean("products"), land.clean("members")).toPandas()

@@ -28,8 +28,18 @@ def customer_clusters(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     money, in large units, does not dominate. Clusters are numbered by
     ascending mean monetary value, so cluster 0 is always the lowest-spending
     group whatever the random start. Also returns the distance to the centre.
+    Customers without one of the measures, such as those whose sales have no
+    valid date, form cluster ``k``, which has no centre.
     """
-    data = rfm.filter(F.col("recency_days").isNotNull()).select("customer_id", *RFM_FEATURES)
+    customers = rfm.select("customer_id", *RFM_FEATURES)
+    measured = F.lit(True)
+    for c in RFM_FEATURES:
+        measured = measured & F.col(c).isNotNull() & ~F.isnan(F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+    data = customers.filter(measured)
+    others = customers.filter(~measured).select(
+        "*", F.lit(k).alias("cluster"), F.lit(None).cast("double").alias("distance_to_centre"))
+    if data.isEmpty():
+        return others
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -49,9 +59,10 @@ def customer_clusters(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
              .orderBy("_m", "_cluster").collect())
     renumber = {r["_cluster"]: i for i, r in enumerate(order)}
     mapping = F.create_map(*[x for a, b in renumber.items() for x in (F.lit(a), F.lit(b))])
-    return scored.select("customer_id", *RFM_FEATURES,
-                         mapping[F.col("_cluster")].cast("int").alias("cluster"),
-                         dist.alias("distance_to_centre"))
+    grouped = scored.select("customer_id", *RFM_FEATURES,
+                            mapping[F.col("_cluster")].cast("int").alias("cluster"),
+                            dist.alias("distance_to_centre"))
+    return grouped.unionByName(others)
 
 
 PROPENSITY_CATEGORIES = ("channel", "payment_method", "category", "loyalty_segment")
