@@ -46,13 +46,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS,
         import numpy as np
         import pandas as pd
 
-        encoder = load_byte_bpe(tokenizer)
+        encode = load_byte_bpe(tokenizer)
         task, seen = TaskContext.get().partitionId(), Counter()
         columns = ["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"]
         for rows in batches:
             out, held = [], 0
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text), end_id).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     out.append((doc_id, start, len(piece), piece.tobytes(), len(ids), task, seen[len(piece)]))

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (extraction, hidden_markov, mixing, neighbours, packing, quality, repeats, simhash,
-                          token_counts)
+from tillroll.config import run_dir
+from tillroll.llm import (divergence, extraction, hidden_markov, mixing, neighbours, packing, quality, repeats, simhash,
+                          token_counts, token_files)
 from tillroll.sources.landing import scan_landing
 
 
@@ -77,3 +78,15 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What each document keeps when passages that earlier documents hold are removed."""
     return repeats.repeat_report(scan_landing(spark, root, "documents"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens lie in binary token files, written anew and read back."""
+    folder = run_dir(spark, "token-files")
+    token_files.write_token_files(scan_landing(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
+    return token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the words that set each apart."""
+    return divergence.audit_sources(scan_landing(spark, root, "documents"))
