@@ -34,6 +34,11 @@ SKIPPED_HINTS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# What such a word may stand before in a longer name: "share-buttons" are no article text, but a "share-price" is.
+PAGE_PARTS = frozenset(
+    "area bar block body box btn button buttons card cards container content desktop element form group header icon icons "
+    "inline inner item items label left link links list main message mobile module now panel post posts primary right row "
+    "secondary section slot small text title top unit up wrap wrapper".split())
 SKIPPED_ROLES = frozenset("banner complementary contentinfo dialog form menu navigation search".split())
 
 BLOCKS = frozenset(
@@ -44,6 +49,8 @@ BLOCKS = frozenset(
 LONG_CHARS, SHORT_CHARS = 200, 70
 STOP_SHARE = 0.15
 LINK_SHARE = 0.4
+# Inside an article, a sentence may be mostly a link; only what is nothing else counts as a list of links.
+WHOLE_LINK_SHARE = 0.9
 # A page with a smaller share of stop words is in a language they don't cover.
 KNOWN_SHARE = 0.1
 
@@ -51,7 +58,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|math|textarea|iframe|object|head(?!er))\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'){0,400}+)>"
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>", re.S | re.I)
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HINT = re.compile(r"[a-z]+")
@@ -59,6 +66,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 GOOD, BAD, UNSURE = "good", "bad", "unsure"
 
 
+def _is_clear(sign: str) -> bool:
+    """Whether a class, id or role names a part of the page, and not only something that an article may treat of."""
+    parts = [p for p in _HINT.findall(sign) if len(p) > 1]
+    return not parts or parts[-1] in SKIPPED_HINTS | SKIPPED_ROLES | PAGE_PARTS
+
+
 def _signs(name: str, attributes: str) -> tuple[bool, set[str]]:
     """Whether an element is never article text, and the names that say it may be none."""
     if name in SKIPPED:
@@ -136,7 +149,8 @@ def _regions(tags: list[tuple[bool, str, str]], texts: list[str]) -> tuple[list[
             continue
         inside = article[start] > 0
         # A page's header goes, an article's holds its title.
-        small.append((start, stop, {(sign, inside) for sign in signs if not (inside and sign == "header")}))
+        small.append((start, stop, {(sign, inside) for sign in signs
+                                    if not inside or sign != "header" and _is_clear(sign)}))
         for sign in small[-1][2]:
             weight, size, end = shares.get(sign, (0, 0, 0))
             if start >= end:
@@ -150,7 +164,10 @@ def _regions(tags: list[tuple[bool, str, str]], texts: list[str]) -> tuple[list[
 def page_blocks(html: str) -> list[tuple[str, float, bool]]:
     """(text, share of it inside links, whether in an article) of each block that may be kept."""
     tags, texts, end = [], [], 0
-    for m in _TAG.finditer(html):
+    # Without a ">" nothing after the last one is a tag, however many begin there.
+    last = html.rfind(">") + 1
+    html = html[:last] + html[last:].partition("<!--")[0]
+    for m in _TAG.finditer(html, 0, last):
         texts.append(html[end:m.start()])
         end = m.end()
         name = m[3] or m[6]
@@ -192,7 +209,8 @@ def _stop_words(text: str) -> int:
 
 
 def _first_label(text: str, linked: float, stop_share: float, lenient: bool) -> str:
-    if linked > LINK_SHARE:
+    is_prose = len(text) >= LONG_CHARS and stop_share >= STOP_SHARE
+    if linked > LINK_SHARE and not (lenient and (is_prose or linked <= WHOLE_LINK_SHARE)):
         return BAD
     if len(text) < SHORT_CHARS:
         return UNSURE

@@ -7,13 +7,14 @@ with ever wider buckets. A vector that lies in enough windows at once is
 compared with the query exactly. The search ends when the wanted number of
 vectors lies nearer than the radius the windows stand for.
 
-The index holds every vector, in blocks of bounded size. Queries pass by in
-batches of bounded size that all blocks answer at once.
+The index holds every vector, in blocks of bounded size, and queries are packed
+into batches of bounded size. Spark joins each batch to each block, so no vector
+passes through the driver.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -38,35 +39,44 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.exists(vector, lambda x: x != 0) & ~F.exists(vector, odd), F.lit(False))
 
 
+@lru_cache(maxsize=4)
 def _lines(dimension: int) -> np.ndarray:
     return np.random.default_rng(dimension).standard_normal((dimension, LINES))
 
 
-def build_index(vectors: DataFrame) -> DataFrame:
-    """One row for each block of ``vectors`` (``vec_id`` long, ``vec``): its ids, vectors and sorted lines."""
-    sound = vectors.select("vec_id", F.col("vec").cast("array<double>").alias("vec")).filter(usable(F.col("vec")))
-    blocks = max(1, -(-sound.count() // BLOCK_VECTORS))
+def _dealt(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The usable vectors with a ``block`` of about ``size`` of them, and the number of blocks; equal ids share a block."""
+    sound = vectors.select("vec_id", F.col("vec").cast("array<double>").alias("vec")).filter(usable(F.col("vec")) & F.col("vec_id").isNotNull())
+    blocks = max(1, -(-sound.count() // size))
+    return sound.select("*", F.size("vec").alias("dimension"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")), blocks
 
+
+def _distinct(rows) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in order and their vectors; of rows with one id, the smallest vector."""
+    rows = rows.assign(vec=rows["vec"].map(tuple)).sort_values(["vec_id", "vec"]).drop_duplicates("vec_id")
+    return rows["vec_id"].to_numpy(np.int64), np.array(rows["vec"].to_list())
+
+
+def build_index(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """One row for each block of ``vectors`` (``vec_id`` long, ``vec``): its ids, vectors and sorted lines; and the number of blocks."""
     def build(rows):
         import pandas as pd
 
-        rows = rows.sort_values("vec_id", kind="stable")
-        matrix = np.stack(rows["vec"].to_list())
+        ids, matrix = _distinct(rows)
         projected = (matrix @ _lines(matrix.shape[1])).T
         order = np.argsort(projected, axis=1, kind="stable").astype(np.int32)
-        return pd.DataFrame({"dimension": [matrix.shape[1]], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
+        return pd.DataFrame({"dimension": [matrix.shape[1]], "block": [rows["block"].iloc[0]], "ids": [ids.tobytes()],
                              "vectors": [matrix.tobytes()], "sorted_lines": [np.take_along_axis(projected, order, 1).tobytes()],
                              "members": [order.tobytes()]})
 
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    return stored(sound.groupBy(F.size("vec").alias("dimension"), block).applyInPandas(
-        build, "dimension int, ids binary, vectors binary, sorted_lines binary, members binary"), "vector-index")
+    dealt, blocks = _dealt(vectors, BLOCK_VECTORS)
+    return stored(dealt.groupBy("dimension", "block").applyInPandas(
+        build, "dimension int, block int, ids binary, vectors binary, sorted_lines binary, members binary"), "vector-index"), blocks
 
 
-def search_block(query: np.ndarray, query_id: int, ids: np.ndarray, matrix: np.ndarray, lines: np.ndarray,
+def search_block(query: np.ndarray, centre: np.ndarray, query_id: int, ids: np.ndarray, matrix: np.ndarray, lines: np.ndarray,
                  members: np.ndarray, k: int) -> list[tuple[float, int]]:
-    """The nearest ``k`` of a block's vectors to a query, as (distance, id)."""
-    centre = query @ _lines(len(query))
+    """The nearest ``k`` of a block's vectors to a query with the projections ``centre``, as (distance, id)."""
     n = len(ids)
     low = high = np.array([np.searchsorted(line, c) for line, c in zip(lines, centre)])
     collisions, distance = np.zeros(n, dtype=np.int64), np.full(n, np.inf)
@@ -96,32 +106,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     (from 1), ``vec_id`` and ``score`` (the exact distance); ties go to the
     smaller id, and a vector is never its own neighbour. Vectors that are
     null, zero or not finite take no part, nor do those of another dimension
-    than the query's. With fewer than ``k`` candidates all are returned.
+    than the query's. Rows with one id count once, with their smallest vector.
+    With fewer than ``k`` candidates all are returned. Other columns are ignored.
     """
-    index = build_index(vectors)
-    asked = queries.select("vec_id", F.col("vec").cast("array<double>").alias("vec")).filter(usable(F.col("vec")))
-    batches = asked.count() // BATCH_QUERIES + 1
-    asked = stored(asked.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches))), "vector-queries")
-
-    def answers(batch: int) -> DataFrame:
-        rows = [(r["vec_id"], np.array(r["vec"])) for r in asked.filter(F.col("batch") == batch).toLocalIterator()]
-        shared = vectors.sparkSession.sparkContext.broadcast(rows)
-
-        def search(blocks):
-            import pandas as pd
-
-            for part in blocks:
-                for b in part.itertuples():
-                    ids = np.frombuffer(b.ids, dtype=np.int64)
-                    block = (ids, np.frombuffer(b.vectors).reshape(len(ids), -1), np.frombuffer(b.sorted_lines).reshape(LINES, -1),
-                             np.frombuffer(b.members, dtype=np.int32).reshape(LINES, -1))
-                    found = [(q, i, d) for q, v in shared.value if len(v) == b.dimension
-                             for d, i in search_block(v, q, *block, k)]
-                    yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
-                        {"query_id": "int64", "vec_id": "int64", "score": "float64"})
-
-        return index.mapInPandas(search, "query_id long, vec_id long, score double")
-
-    found = reduce(DataFrame.union, map(answers, range(batches)))
+    index, blocks = build_index(vectors)
+
+    def pack(rows):
+        import pandas as pd
+
+        ids, matrix = _distinct(rows)
+        return pd.DataFrame({"dimension": [matrix.shape[1]], "query_ids": [ids.tobytes()], "queries": [matrix.tobytes()]})
+
+    packed = _dealt(queries, BATCH_QUERIES)[0].groupBy("dimension", "block").applyInPandas(pack, "dimension int, query_ids binary, queries binary")
+    asked = stored(packed, "vector-queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def search(pairs):
+        import pandas as pd
+
+        for part in pairs:
+            for b in part.itertuples():
+                ids = np.frombuffer(b.ids, dtype=np.int64)
+                block = (ids, np.frombuffer(b.vectors).reshape(len(ids), -1), np.frombuffer(b.sorted_lines).reshape(LINES, -1),
+                         np.frombuffer(b.members, dtype=np.int32).reshape(LINES, -1))
+                matrix = np.frombuffer(b.queries).reshape(-1, b.dimension)
+                found = [(q, i, d) for q, v, c in zip(np.frombuffer(b.query_ids, dtype=np.int64).tolist(), matrix, matrix @ _lines(b.dimension))
+                         for d, i in search_block(v, c, q, *block, k)]
+                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
+                    {"query_id": "int64", "vec_id": "int64", "score": "float64"})
+
+    found = index.join(asked, ["dimension", "block"]).mapInPandas(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -12,9 +12,9 @@ parts, so equal runs have equal anchors wherever they lie. Three passes follow:
    document of every run.
 3. The runs found are cut out of the documents.
 
-Within a batch of documents, only the first document with an anchor or stretch
+Within a few megabytes of documents, only the first document with an anchor or stretch
 is sent on for the others, so a passage that very many documents share
-reaches one task once for each batch. A common line with other text around it in
+reaches one task once for each such part. A common line with other text around it in
 each document gives its anchor many different stretches; beyond a limit, these
 are cut into single runs and gathered by a hash of the run instead.
 """
@@ -31,13 +31,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.staging import join_stored, stored
 from tillroll.llm.suffixes import equal_prefixes
-from tillroll.llm.words import powers, text_buffer
+from tillroll.llm.words import powers, text_batches
 
 LENGTH = 50
 ANCHOR = 24
 STRETCH = 1 << 17
 GATHERED_BYTES = 2 << 20
 ANCHOR_BYTES = 1 << 20
+# Text that a task works on at a time.
+PART_BYTES = 4 << 20
 
 _BYTE = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -134,6 +136,13 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield value, places
 
 
+def _parts(batches) -> Iterator[tuple]:
+    """Documents with about ``PART_BYTES`` of text: their rows, bytes, and where each text starts."""
+    for batch in batches:
+        for start, stop, data, offsets in text_batches(batch.column("text"), PART_BYTES):
+            yield batch.slice(start, stop - start), data, offsets
+
+
 def _shared_anchors(texts: DataFrame, gatherings: int) -> DataFrame:
     """``doc_id`` and ``code`` of each of its anchors that other documents have too.
 
@@ -142,9 +151,9 @@ def _shared_anchors(texts: DataFrame, gatherings: int) -> DataFrame:
     def ask(batches):
         import pyarrow as pa
 
-        for number, batch in enumerate(batches):
-            ids = batch.column("doc_id").to_numpy()
-            begin, end, anchors, texts, hashes = anchored_runs(*text_buffer(batch.column("text")))
+        for number, (part, data, offsets) in enumerate(_parts(batches)):
+            ids = part.column("doc_id").to_numpy()
+            begin, end, anchors, texts, hashes = anchored_runs(data, offsets)
             order = np.lexsort((texts, anchors))
             anchors, texts = anchors[order], texts[order]
             sizes = np.append(0, np.cumsum(_different_bytes(anchors, hashes[order], (end - begin)[order] + LENGTH - 1)))
@@ -194,11 +203,10 @@ def _gathered_stretches(texts: DataFrame, gatherings: int, large: np.ndarray) ->
     def ask(batches):
         import pyarrow as pa
 
-        for number, batch in enumerate(batches):
-            ids = batch.column("doc_id").to_numpy()
-            data, offsets = text_buffer(batch.column("text"))
+        for number, (part, data, offsets) in enumerate(_parts(batches)):
+            ids = part.column("doc_id").to_numpy()
             first, last, anchors, texts, _ = anchored_runs(data, offsets)
-            codes = batch.column("codes")
+            codes = part.column("codes")
             shared = codes.flatten().to_numpy().view(np.uint32).astype(np.uint64)
             marks = shared | np.repeat(np.arange(len(codes), dtype=np.uint64), codes.value_lengths()) << np.uint64(32)
             kept = np.isin(_code(anchors).astype(np.uint64) | texts.astype(np.uint64) << np.uint64(32), marks)

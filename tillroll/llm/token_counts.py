@@ -1,11 +1,13 @@
 """Token counts of whole texts, however long, by a public tokenizer.
 
 A text of ordinary length is the sum of its words, each distinct word encoded
-once. A huge text is encoded in overlapping chunks with character offsets.
-Two neighbouring chunks are joined at a single space inside their overlap
-around which both encodings have the same tokens; a word that a chunk's end
-cuts lies outside. Where no such space exists (a text without spaces), the
-overlap is widened and then the chunk, up to the whole text.
+once. A huge text is encoded in overlapping chunks with character offsets. The
+next chunk starts where a token of the last one does, and the two are joined at
+a boundary after which both have the same tokens. Byte-pair encoding makes that
+safe within a word too: a row of tokens is the encoding of its text if each pair
+of neighbours is, and every pair lies in one of the chunks. So texts without
+spaces are cut like any other. Where the chunks don't agree, the overlap is
+widened and then the chunk, up to the whole text.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,45 +25,56 @@ CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 512
 
 _UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+# So many tokens must agree after the boundary.
+AGREEING = 8
+# Longer runs without a space are encoded anew each time.
+WORD_CHARS = 500
+_LONG_WORD = re.compile(rf"\S{{{WORD_CHARS}}}")
 # White space to Python's patterns but not to the tokenizers'.
 _ODD_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
-def _tokens(tokenizer, text: str, start: int, stop: int) -> list[tuple[int, int, int]]:
-    """(first character, one past the last, id) of each token of a part of the text."""
+def _tokens(tokenizer, text: str, start: int, stop: int) -> np.ndarray:
+    """First character, one past the last, and id of each token of a part of the text."""
     e = tokenizer.encode(text[start:stop], add_special_tokens=False)
-    return [(start + a, start + b, i) for (a, b), i in zip(e.offsets, e.ids)]
+    spans = np.array(e.offsets, dtype=np.int64).reshape(-1, 2) + start
+    return np.column_stack([spans, np.array(e.ids, dtype=np.int64)])
 
 
-def _common_boundary(text: str, left: list, right: list, start: int, stop: int) -> int | None:
-    """A space in [start, stop) where both encodings break and agree up to the next space."""
-    gaps = [start + m.start() for m in _GAP.finditer(text[start:stop])][1:-1]
-    between = lambda tokens, a, b: [t for t in tokens if t[1] > a and t[0] < b]
-    for here, following in zip(gaps, gaps[1:]):
-        found = between(left, here, following)
-        if found and found == between(right, here, following) and found[0][0] >= here and found[-1][1] <= following:
-            return here
+def _agreement(left: np.ndarray, right: np.ndarray) -> tuple[int, int] | None:
+    """Places in both from which on the next tokens are the same."""
+    places = {tuple(t): k for k, t in reversed([*enumerate(right[right[:, 0] < left[-1, 1]].tolist())])} if len(left) else {}
+    for i, token in enumerate(left[:len(left) - AGREEING].tolist()):
+        k = places.get(tuple(token))
+        if k is not None and np.array_equal(left[i:i + AGREEING], right[k:k + AGREEING]):
+            return i, k
     return None
 
 
 def count_long_text(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
     """Tokens of a text encoded in overlapping chunks; equal to encoding it whole."""
-    total, counted_to, start, size = 0, 0, 0, chunk
+    total, start, size = 0, 0, chunk
     left = _tokens(tokenizer, text, 0, size)
     while start + size < len(text):
-        stop, width, boundary = start + size, overlap, None
-        while boundary is None and width <= size // 2:
-            right = _tokens(tokenizer, text, stop - width, stop - width + chunk)
-            boundary = _common_boundary(text, left, right, stop - width, min(stop, stop - width + chunk))
+        stop, width, found = start + size, overlap, None
+        while found is None and width <= size // 2:
+            first = int(np.searchsorted(left[:, 0], stop - width))
+            if first == len(left) and text[stop - width:stop].isspace():
+                # White space without tokens, which no token can cross.
+                begin, found = stop - 1, (0, 0)
+                right = _tokens(tokenizer, text, begin, begin + chunk)
+            elif first < len(left):
+                begin = int(left[first, 0])
+                right = _tokens(tokenizer, text, begin, begin + chunk)
+                found = _agreement(left[first:], right)
             width *= 2
-        if boundary is None:
+        if found is None:
             size *= 2
             left = _tokens(tokenizer, text, start, start + size)
             continue
-        total += sum(counted_to <= t[0] < boundary for t in left)
-        counted_to, start, size, left = boundary, stop - width // 2, chunk, right
-    return total + sum(t[0] >= counted_to for t in left)
+        total += first + found[0]
+        start, size, left = begin, chunk, right[found[1]:]
+    return total + len(left)
 
 
 class TokenCounter:
@@ -96,7 +110,7 @@ class TokenCounter:
         return counts
 
     def _count_group(self, texts: list[str]) -> list[int]:
-        direct = [len(t) > CHUNK_CHARS or any(s in t for s in self.whole) for t in texts]
+        direct = [len(t) > CHUNK_CHARS or any(s in t for s in self.whole) or _LONG_WORD.search(t) is not None for t in texts]
         words = [[] if d else _UNIT.findall(t) for t, d in zip(texts, direct)]
         distinct = set().union(*words)
         if len(self.known) + len(distinct) > self.keep:
