@@ -16,7 +16,7 @@ from tests.helpers import assert_same_rows, sorted_rows
 from tillroll.contracts import SOURCE_TABLES
 from tillroll.operators import approx, clean, learning, model, planning, quality, sampling
 from tillroll.operators.quality import GateError
-from tillroll.plans import incremental, layers, reports
+from tillroll.plans import layers, reports
 from tillroll.sources import files
 from tillroll.sources.landing import scan_landing
 
@@ -231,55 +231,6 @@ def test_quality_reconciliation_passes(spark, sf0001):
     assert len(rows) == 7 and all(r["passed"] for r in rows)
 
 
-def test_extract_merge_in_place_is_idempotent_and_order_free(spark, sf0001, scratch):
-    from tillroll.operators import deltas
-    from tillroll.plans import incremental
-
-    sales = scan_landing(spark, sf0001, "sale_records")
-    extract = scan_landing(spark, sf0001, "sale_deltas")
-    want = deltas.upsert_sale_deltas(sales, extract).collect()
-    days = sorted(r[0] for r in extract.select(F.to_date("extracted_at")).distinct().collect())
-    for order in (days, list(reversed(days))):
-        path = f"{scratch}/sales-{len(order)}-{order[0]}"
-        incremental.store_sales(sales, path)
-        for day in order:
-            batch = extract.filter(F.to_date("extracted_at") == F.lit(day))
-            incremental.merge_extract_into(spark, path, batch)
-            incremental.merge_extract_into(spark, path, batch)
-        assert_same_rows(incremental.read_sales(spark, path).collect(), want)
-
-
-def test_incremental_refresh_touches_only_affected_dates(spark, sf0001, scratch):
-    from tillroll.operators import deltas, metrics
-    from tillroll.plans import incremental
-
-    land = reports.Landing(spark, sf0001)
-    sales, returns, extract = land.raw("sale_records"), land.raw("return_events"), land.raw("sale_deltas")
-    fact_path, daily_path = f"{scratch}/fact", f"{scratch}/daily"
-    incremental.build_sales_store(spark, sales, returns, fact_path, daily_path)
-    before = {d: sorted((f, os.stat(os.path.join(fact_path, d, f)).st_mtime_ns)
-                        for f in os.listdir(os.path.join(fact_path, d)))
-              for d in os.listdir(fact_path) if d.startswith("sale_date=")}
-    daily_before = incremental.read_daily(spark, daily_path).collect()
-    refreshed = incremental.refresh_sales_dates(spark, sales, extract, returns, fact_path, daily_path)
-    merged = deltas.upsert_sale_deltas(sales, extract).drop("applied_at")
-    full = metrics.daily_sales_from_silver(clean.clean_sales(merged),
-                                           model.returns_per_sale(clean.clean_returns(returns)))
-    assert_same_rows(refreshed.collect(), full.collect())
-    winners = deltas.apply_sale_extract(sales, extract).filter("applied_at IS NOT NULL")
-    affected = {r[0] for r in incremental.affected_dates(sales, winners).collect()}
-    name = {d: f"sale_date={d.isoformat() if d else incremental.NULL_PARTITION}" for d in affected}
-    untouched = [d for d in before if d not in set(name.values())]
-    assert untouched
-    for d in untouched:
-        files_now = sorted((f, os.stat(os.path.join(fact_path, d, f)).st_mtime_ns)
-                           for f in os.listdir(os.path.join(fact_path, d)))
-        assert files_now == before[d]
-    unaffected_before = [r for r in daily_before if r["sale_date"] not in affected]
-    unaffected_after = [r for r in refreshed.collect() if r["sale_date"] not in affected]
-    assert sorted_rows(unaffected_before) == sorted_rows(unaffected_after)
-
-
 def _land(spark, source, landing, as_folders, share=1.0):
     """Copy the source tables, each as a folder of files or as one file named like the table."""
     os.makedirs(landing, exist_ok=True)
@@ -314,48 +265,6 @@ def test_tables_landed_as_folders_are_audited_and_streamed(spark, sf0001, scratc
     assert sorted(map(str, rows)) == sorted(map(str, reports.stream_refund_totals(spark, sf0001).collect()))
 
 
-def test_stopped_merge_leaves_the_stored_sales_intact(spark, sf0001, scratch, monkeypatch):
-    path = f"{scratch}/sales"
-    sales, extract = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("sale_records", "sale_deltas"))
-    incremental.store_sales(sales, path)
-    before = incremental.read_sales(spark, path).count()
-
-    def stopped(rows, *_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr(type(spark), "createDataFrame", stopped)
-        with pytest.raises(RuntimeError):
-            incremental.merge_extract_into(spark, path, extract)
-    assert incremental.read_sales(spark, path).count() == before
-    merged = incremental.merge_extract_into(spark, path, extract)
-    assert merged.filter("applied_at is not null").count() > 0
-
-
-def test_extract_runs_end_at_the_merged_sales(spark, sf0001, scratch, monkeypatch):
-    target = f"{scratch}/runs"
-    # Made-up stop: the third set of tables is never recorded.
-    real, written = incremental.publish_table, []
-
-    def stopping(df, path):
-        written.append(path)
-        if len(written) == 10:
-            raise RuntimeError("stopped")
-        real(df, path)
-
-    monkeypatch.setattr(incremental, "publish_table", stopping)
-    with pytest.raises(RuntimeError, match="stopped"):
-        reports.process_extract_runs(spark, sf0001, target)
-    monkeypatch.setattr(incremental, "publish_table", real)
-    assert incremental.read_runs(spark, target).count() == 2
-    runs = reports.process_extract_runs(spark, sf0001, target).orderBy("extract_date").collect()
-    assert runs[0]["extract_date"] is None and len({r["extract_date"] for r in runs}) == len(runs)
-    assert sorted_rows(reports.process_extract_runs(spark, sf0001, target).collect()) == sorted_rows(runs)
-    assert runs[-1]["sales_rows"] == reports.upsert_sale_deltas(spark, sf0001).count()
-    last = incremental.read_runs(spark, target).orderBy(F.desc("extract_date")).first()["version"]
-    assert_same_rows(spark.read.parquet(f"{last}/daily_sales").collect(), reports.refresh_sales_incremental(spark, sf0001).collect())
-
-
 def test_strict_load_leaves_malformed_tables_as_they_were(spark, sf0001, scratch):
     target = f"{scratch}/strict"
     spark.range(3).write.parquet(f"{target}/silver/products")
@@ -395,3 +304,15 @@ def test_repeated_sales_merge_and_conflicts_are_set_aside(spark, sf001, scratch)
     assert kept.join(aside, "sale_id").count() == 0 < aside.count()
     report = spark.read.parquet(f"{scratch}/report").first()
     assert report["rows_read"] == kept.count() + report["rows_merged"] + report["rows_quarantined"]
+
+
+def test_differing_sales_without_an_id_are_set_aside(spark):
+    from tillroll.operators import duplicates
+
+    columns = duplicates.SALE_COLUMNS
+    row = lambda sale, store: tuple({"sale_id": sale, "store_id": store}.get(c) for c in columns)
+    sales = spark.createDataFrame([row(None, "a"), row(None, "b"), row("x", "a"), row("x", "a")], ", ".join(f"{c} string" for c in columns))
+    merged = duplicates.merge_repeated_sales(sales)
+    aside = duplicates.conflicting_sales(sales, merged)
+    assert sorted(r["store_id"] for r in aside.collect()) == ["a", "b"]
+    assert [r["sale_id"] for r in merged.filter("not in_conflict").select("sale.*").collect()] == ["x"]

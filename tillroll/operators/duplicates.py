@@ -24,5 +24,5 @@ def merge_repeated_sales(sales: DataFrame) -> DataFrame:
 
 def conflicting_sales(sales: DataFrame, merged: DataFrame) -> DataFrame:
     """Every distinct row of the sale ids in conflict."""
-    ids = merged.filter("in_conflict").select("sale.sale_id")
-    return sales.select(*SALE_COLUMNS).join(ids, "sale_id", "left_semi").distinct()
+    ids = merged.filter("in_conflict").select(F.col("sale.sale_id").alias("_id"))
+    return sales.select(*SALE_COLUMNS).join(ids, F.col("sale_id").eqNullSafe(F.col("_id")), "left_semi").distinct()

@@ -118,7 +118,7 @@ def replenishment_orders(stock: DataFrame, products: DataFrame, suppliers: DataF
               .join(lead, "product_id", "left"))
     lead_days = F.coalesce(F.col("lead_time_days"), F.lit(default_lead_days)).cast("int")
     daily = F.coalesce(F.col("daily_demand"), F.lit(0.0))
-    up_to = (F.ceil(daily * (lead_days + F.lit(review_days))) + F.col("safety_stock")).cast("int")
+    up_to = (F.ceil(daily * (lead_days + F.lit(review_days))) + F.coalesce("safety_stock", F.lit(0))).cast("int")
     qty = F.greatest(F.lit(0), up_to - F.col("stock_on_hand")).cast("int")
     return joined.select(
         "store_id", "product_id", "snapshot_date", "stock_on_hand", "reorder_point", "safety_stock",

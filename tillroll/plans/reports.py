@@ -20,6 +20,7 @@ from tillroll.operators import (approx, baskets, clean, deltas, duplicates, lear
 from tillroll.plans import incremental, layers
 from tillroll.sources import files
 from tillroll.sources.catalog import publish_table, read_table
+from tillroll.sources.parts import TableSet
 from tillroll.streaming import jobs as streaming
 from tillroll.sources.landing import scan_landing
 
@@ -431,9 +432,9 @@ def sample_sales_exact(spark: SparkSession, root: str) -> DataFrame:
 def upsert_sale_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Store the landed sales, merge the extract into them in place, read back."""
     land = Landing(spark, root)
-    path = f"{run_dir(spark, 'upsert_sale_deltas')}/sales"
-    incremental.store_sales(land.raw("sale_records"), path)
-    return incremental.merge_extract_into(spark, path, land.raw("sale_deltas"))
+    tables = TableSet(spark, run_dir(spark, "upsert_sale_deltas"))
+    incremental.store_sales(tables, land.raw("sale_records"))
+    return incremental.merge_extract(tables, land.raw("sale_deltas"))
 
 
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
@@ -545,15 +546,13 @@ def stream_apply_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Store fact and daily sales, merge the sale extract, refresh affected dates and rebuild RFM."""
-    out = run_dir(spark, "refresh_sales_incremental")
-    land = Landing(spark, root)
-    sales, returns = land.raw("sale_records"), land.raw("return_events")
-    incremental.build_sales_store(spark, sales, returns, f"{out}/fact", f"{out}/daily", RUN_TS)
-    daily = incremental.refresh_sales_dates(spark, sales, land.raw("sale_deltas"), returns,
-                                            f"{out}/fact", f"{out}/daily", RUN_TS)
-    incremental.rebuild_rfm(spark, f"{out}/fact", land.raw("members"), f"{out}/customer_rfm")
-    return daily
+    """Build the stored sales tables, merge the sale extract and refresh the dates that it touches."""
+    land = Landing(spark, root)
+    tables = TableSet(spark, run_dir(spark, "refresh_sales_incremental"))
+    returns, members = land.raw("return_events"), land.raw("members")
+    incremental.build_sales_tables(tables, land.raw("sale_records"), returns, members, RUN_TS)
+    incremental.refresh_sales_tables(tables, land.raw("sale_deltas"), returns, members, RUN_TS)
+    return tables.read("daily_sales")
 
 
 def process_extract_runs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
