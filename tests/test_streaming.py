@@ -4,14 +4,17 @@ same final tables as the batch reports."""
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tillroll.operators import clean, deltas, metrics, model
+from tillroll.plans import incremental
 from tillroll.sources.landing import scan_landing
-from tillroll.streaming import jobs
+from tillroll.sources.parts import TableSet
+from tillroll.streaming import jobs, matching
 
 
 def _split(spark, src_root, table, out, parts, order_by=None):
@@ -40,7 +43,8 @@ def _arrive(files, landing, table, upto):
             os.link(path, target)
 
 
-def test_kpis_survive_restart_and_late_files(spark, sf0001, scratch):
+def test_kpis_survive_restart_and_late_files(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
     files = _split(spark, sf0001, "sale_records", scratch, 4)
     landing, state, ckpt = f"{scratch}/in", f"{scratch}/kpis", f"{scratch}/ckpt"
     _arrive(files, landing, "sale_records", 2)
@@ -53,6 +57,10 @@ def test_kpis_survive_restart_and_late_files(spark, sf0001, scratch):
     want = jobs.sales_kpis_equal_batch(scan_landing(spark, sf0001, "sale_records"))
     assert got.columns == want.columns
     assert_same_rows(got.collect(), want.collect())
+    # Batches in the compacted table are read no more.
+    for batch in range(3):
+        shutil.rmtree(f"{state}/batches/batch_id={batch}")
+    assert_same_rows(jobs.read_sales_kpis(spark, state).collect(), want.collect())
 
 
 def test_landing_is_exactly_once(spark, sf0001, scratch):
@@ -100,9 +108,27 @@ def test_deltas_any_order_and_twice(spark, sf0001, scratch):
     _arrive(files + files, landing, "sale_deltas", 2 * len(files))
     for i, path in enumerate(files):
         os.link(path, os.path.join(landing, f"sale_deltas-again-{i:04d}.parquet"))
+    base = scan_landing(spark, sf0001, "sale_records")
+    incremental.store_sales(TableSet(spark, state), base)
     jobs.apply_deltas_stream(jobs.read_landing_stream(spark, landing, "sale_deltas", max_files_per_trigger=1),
                              state, ckpt)
-    base = scan_landing(spark, sf0001, "sale_records")
-    got = jobs.read_sales_with_versions(spark, base, state)
+    got = TableSet(spark, state).read("sales")
     want = deltas.upsert_sale_deltas(base, scan_landing(spark, sf0001, "sale_deltas"))
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_sales_and_returns_meet_in_any_order(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    files = {t: _split(spark, sf0001, t, f"{scratch}/{t}", 3) for t in ("sale_records", "return_events")}
+    landing, table, ckpt = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/ckpt"
+    # Most returns arrive before their sales; the job stops and starts in between.
+    for sales, returns in ((1, 2), (2, 2), (3, 3)):
+        _arrive(files["sale_records"], landing, "sale_records", sales)
+        _arrive(files["return_events"], landing, "return_events", returns)
+        matching.daily_sales_stream(*(jobs.read_landing_stream(spark, landing, t, max_files_per_trigger=1)
+                                      for t in ("sale_records", "return_events")), table, ckpt)
+    want = metrics.daily_sales_from_silver(clean.clean_sales(scan_landing(spark, sf0001, "sale_records")),
+                                           model.returns_per_sale(clean.clean_returns(scan_landing(spark, sf0001, "return_events"))))
+    got = matching.read_daily_sales(spark, table)
+    assert got.columns == want.columns
+    assert_same_rows(got.collect(), want.collect())

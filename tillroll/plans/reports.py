@@ -22,6 +22,7 @@ from tillroll.sources import files
 from tillroll.sources.catalog import publish_table, read_table
 from tillroll.sources.parts import TableSet
 from tillroll.streaming import jobs as streaming
+from tillroll.streaming import matching
 from tillroll.sources.landing import scan_landing
 
 
@@ -539,10 +540,18 @@ def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_apply_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Apply streamed extract batches to the stored sales table."""
     out = run_dir(spark, "stream_apply_deltas")
+    incremental.store_sales(TableSet(spark, f"{out}/tables"), scan_landing(spark, root, "sale_records"))
     stream = streaming.read_landing_stream(spark, root, "sale_deltas")
-    streaming.apply_deltas_stream(stream, f"{out}/versions", f"{out}/checkpoint")
-    return streaming.read_sales_with_versions(spark, scan_landing(spark, root, "sale_records"),
-                                              f"{out}/versions")
+    streaming.apply_deltas_stream(stream, f"{out}/tables", f"{out}/checkpoint")
+    return TableSet(spark, f"{out}/tables").read("sales")
+
+
+def stream_daily_sales_with_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales KPIs with refunds kept up to date as sales and returns stream in."""
+    out = run_dir(spark, "stream_daily_sales_with_refunds")
+    sales, returns = (streaming.read_landing_stream(spark, root, t) for t in ("sale_records", "return_events"))
+    matching.daily_sales_stream(sales, returns, f"{out}/daily", f"{out}/checkpoint")
+    return matching.read_daily_sales(spark, f"{out}/daily")
 
 
 def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,11 @@ Two sink patterns are used:
   micro-batch, the groups that changed. ``foreachBatch`` writes those rows to
   a folder named after the batch id, replacing it if the batch is replayed,
   so the table is idempotent; readers take each key's row from its latest
-  batch. Readers thus see current values without rewriting the whole table
-  on every batch, and the table can be compacted offline at any time.
+  batch. Every ``COMPACT_EVERY`` batches the stream merges all rows so far into
+  one table, so readers open that table and the batches since, however long the
+  stream has run.
+
+Sale extracts are merged into the stored sales tables instead, batch by batch.
 """
 
 from __future__ import annotations
@@ -22,7 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.contracts import landing_schema
 from tillroll.functions import round2
-from tillroll.operators import clean, deltas, metrics, model
+from tillroll.operators import clean, metrics, model
+from tillroll.plans import incremental
+from tillroll.sources.parts import TableSet
 
 
 def read_landing_stream(spark: SparkSession, folder: str, table: str,
@@ -73,28 +78,56 @@ def land_sales_stream(stream: DataFrame, table_path: str, checkpoint: str, avail
 
 # Keyed state tables written per micro-batch.
 
-def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+COMPACT_EVERY = 20
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def latest_rows(keys: Sequence[str], columns: Sequence[str]) -> Combine:
+    """Keeps each key's row from its latest batch."""
+    def combine(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("batch_id", *columns)).alias("_v")
+        return rows.groupBy(*keys).agg(latest).select(*keys, "_v.*")
+    return combine
+
+
+def summed_rows(keys: Sequence[str], columns: Sequence[str]) -> Combine:
+    """Adds up the rows of each key."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"), *[F.sum(c).alias(c) for c in columns])
+
 
+def read_batches(spark: SparkSession, path: str, combine: Combine) -> DataFrame:
+    """A table written batch by batch: the last compacted table combined with the batches since."""
+    compacted = spark.read.schema("batch_id long").parquet(f"{path}/compactions").agg(F.max("batch_id")).first()[0]
+    rows = spark.read.parquet(f"{path}/batches")
+    if compacted is not None:
+        rows = rows.filter(F.col("batch_id") > compacted).unionByName(spark.read.parquet(f"{path}/compacted/{compacted}"))
+    return combine(rows)
 
-def read_keyed_state(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current row of each key of a per-batch state table: the one from its latest batch."""
-    latest = F.max(F.struct("batch_id", *columns)).alias("_v")
-    return (spark.read.parquet(path).groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns]))
 
+def start_batches(changes: DataFrame, path: str, checkpoint: str, combine: Combine, available_now: bool = True,
+                  interval: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Write what each micro-batch changes below ``path``, for ``read_batches``, and compact it now and then.
 
-def _start_keyed(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool,
-                 interval: str | None, wait: bool) -> StreamingQuery:
-    writer = (aggregated.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(path)))
+    A batch that runs again after a stop replaces its own rows. A compacted table
+    counts only once it is recorded, after it is complete.
+    """
+    record = lambda spark, ids: spark.createDataFrame([(i,) for i in ids], "batch_id long").coalesce(1).write
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{path}/batches/batch_id={batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            read_batches(spark, path, combine).write.mode("overwrite").parquet(f"{path}/compacted/{batch_id}")
+            record(spark, [batch_id]).mode("append").parquet(f"{path}/compactions")
+
+    record(changes.sparkSession, []).mode("ignore").parquet(f"{path}/compactions")
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(_trigger(writer, available_now, interval).start(), wait)
 
 
 KPI_MEASURES = ("total_orders", "effective_orders", "units_sold", "gross_sales", "discounts", "net_sales")
+_KPIS = latest_rows(["sale_date", "channel"], KPI_MEASURES)
 
 
 def sales_kpis_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -113,27 +146,32 @@ def sales_kpis_stream(stream: DataFrame, path: str, checkpoint: str, available_n
         F.sum("gross_amount").alias("gross_sales"),
         F.sum("discount_amount").alias("discounts"),
         F.sum(F.when(eff, F.col("net_amount")).otherwise(F.lit(0.0))).alias("net_sales"))
-    return _start_keyed(agg, path, checkpoint, available_now, interval, wait)
+    return start_batches(agg, path, checkpoint, _KPIS, available_now, interval, wait)
 
 
 def read_sales_kpis(spark: SparkSession, path: str) -> DataFrame:
-    cur = read_keyed_state(spark, path, ["sale_date", "channel"], KPI_MEASURES)
+    cur = read_batches(spark, path, _KPIS)
     return cur.select("sale_date", "channel", "total_orders", "effective_orders", "units_sold",
                       *[round2(F.col(c)).alias(c) for c in ("gross_sales", "discounts", "net_sales")])
 
 
+REFUND_TOTALS = ("returned_units", "refund_total", "return_events")
+_REFUNDS = latest_rows(["sale_id"], REFUND_TOTALS)
+
+
 def refund_totals_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                          interval: str | None = None, wait: bool = True) -> StreamingQuery:
     """Per-sale totals of valid returns, updated as return events arrive."""
     totals = model.returns_per_sale(clean.clean_returns(stream, run_ts=F.current_timestamp()))
-    return _start_keyed(totals, path, checkpoint, available_now, interval, wait)
+    return start_batches(totals, path, checkpoint, _REFUNDS, available_now, interval, wait)
 
 
 def read_refund_totals(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed_state(spark, path, ["sale_id"], ["returned_units", "refund_total", "return_events"])
+    return read_batches(spark, path, _REFUNDS).select("sale_id", *REFUND_TOTALS)
 
 
 SNAPSHOT_FIELDS = ("snapshot_date", "inventory_id", "stock_on_hand", "reorder_point", "is_at_risk")
+_SNAPSHOTS = latest_rows(["store_id", "product_id"], SNAPSHOT_FIELDS)
 
 
 def stock_alerts_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -148,11 +186,11 @@ def stock_alerts_stream(stream: DataFrame, path: str, checkpoint: str, available
               .groupBy("store_id", "product_id")
               .agg(F.max(F.struct(*SNAPSHOT_FIELDS)).alias("_l"))
               .select("store_id", "product_id", "_l.*"))
-    return _start_keyed(latest, path, checkpoint, available_now, interval, wait)
+    return start_batches(latest, path, checkpoint, _SNAPSHOTS, available_now, interval, wait)
 
 
 def read_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
-    cur = read_keyed_state(spark, path, ["store_id", "product_id"], SNAPSHOT_FIELDS)
+    cur = read_batches(spark, path, _SNAPSHOTS)
     return (cur.filter(F.col("is_at_risk"))
             .select("store_id", "product_id", "snapshot_date", "inventory_id", "stock_on_hand",
                     "reorder_point", (F.col("reorder_point") - F.col("stock_on_hand")).alias("shortfall")))
@@ -160,22 +198,16 @@ def read_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_deltas_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                         interval: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Keep the latest extracted version of each sale id as extract batches arrive.
+    """Merge extract batches into the stored ``sales`` below ``path`` as they arrive.
 
-    Versions may arrive out of order or twice; the state keeps the greatest
-    ``extracted_at`` per sale id. The stored sales table is the base table
-    merged with these versions (see ``read_sales_with_versions``).
+    Versions may arrive out of order or twice: a stored version gives way only to
+    a later one, so a batch that runs again after a stop changes nothing.
     """
-    versions = deltas.current_versions(stream)
-    return _start_keyed(versions, path, checkpoint, available_now, interval, wait)
-
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        incremental.merge_extract(TableSet(batch.sparkSession, path), batch.checkpoint())
 
-def read_sales_with_versions(spark: SparkSession, base: DataFrame, path: str) -> DataFrame:
-    """The stored sales table: base rows replaced by their latest applied versions."""
-    cols = [c for c in deltas.SALE_COLUMNS if c != "sale_id"] + ["applied_at"]
-    versions = read_keyed_state(spark, path, ["sale_id"], ["applied_at"] + cols[:-1])
-    as_extract = versions.withColumnRenamed("applied_at", "extracted_at")
-    return deltas.apply_sale_extract(base, as_extract)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _run(_trigger(writer, available_now, interval).start(), wait)
 
 
 def sales_kpis_equal_batch(sales: DataFrame) -> DataFrame:
