@@ -35,7 +35,7 @@ def test_token_files_hold_every_document(spark, scratch, monkeypatch, end_id):
     rows = [(int(i), " ".join(random.choice(["salt", "Glass", "naïve", "漢字", "<|endoftext|>"], i % 50))) for i in random.permutation(900) * 5 - 70]
     rows += [(9000, None), (9001, ""), (9002, "river " * 5000), (9003, "same"), (9003, "same"), (None, "no id")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, ids string").repartition(4)
-    token_files.write_token_files(docs, path, f"{scratch}/tokens", end_id, file_ids=5000)
+    token_files.write_token_files(docs, path, f"{scratch}/tokens", end_id, file_bytes=20_000)
     found = sorted(token_files.read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r["start"])
     library = load_tokenizer(path)
     rows.sort(key=lambda r: (r[0] is not None, r[0]))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.elias_fano import EliasFano
 from tillroll.llm.encoding import load_byte_bpe
-from tillroll.llm.staging import stored
 
 MAGIC = b"TOKENIDS"
-FILE_IDS = 1 << 25
+# Bytes of text that one file is made of; its ids take about half of that.
+FILE_BYTES = 1 << 26
 # Documents and ids that a reading task takes at a time.
 PART_DOCUMENTS = 1 << 14
 READ_IDS = 1 << 20
@@ -78,13 +79,11 @@ class TokenFile:
 
 def _write_file(path: str, kind: np.dtype, batches) -> tuple[int, int]:
     """Write sorted (``doc_id``, ``ids``) batches to a new file; returns its documents and ids."""
-    import pyarrow as pa
-
     system, place = _open(path)
     lengths, docs, unnamed = [], [], 0
     with system.open_output_stream(place) as out:
         for batch in batches:
-            column = batch.column("ids").cast(pa.large_binary())
+            column = batch.column("ids")
             _, offsets, data = column.buffers()
             offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
             out.write(data.slice(int(offsets[0]), int(offsets[-1] - offsets[0])))
@@ -102,56 +101,47 @@ def _write_file(path: str, kind: np.dtype, batches) -> tuple[int, int]:
     return len(ends), int(ends[-1])
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, file_ids: int = FILE_IDS) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Tokenise whole texts, end each document with ``end_id``, and write all ids below ``folder`` by rising ``doc_id``.
 
     ``tokenizer`` is the path of a byte-level BPE file that every executor has;
     ``folder`` must be new and within reach of all of them. Ids take two bytes
     if ``end_id`` and all ids fit. A null text is empty. Rows with equal ids are
-    ordered by their tokens; those without an id come first. Other columns are
+    ordered by a hash of their texts; those without an id come first. Other columns are
     ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     with open(tokenizer, encoding="utf-8") as f:
         spec = json.load(f)
     most = max(end_id, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"]))
     kind = np.dtype("<u2" if most < 1 << 16 else "<u4")
 
-    def encode(batches):
+    def write(batches):
         import pyarrow as pa
 
-        tokens = load_byte_bpe(tokenizer)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 512):
-                part = batch.slice(i, 512)
-                ids = [np.append(tokens(t), end_id).astype(kind).tobytes() for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        encode, lowest = load_byte_bpe(tokenizer), []
 
-    def write(batches):
-        import pyarrow as pa
+        def encoded():
+            for batch in batches:
+                for i in range(0, batch.num_rows, 512):
+                    part = batch.slice(i, 512)
+                    lowest.append(part.column("doc_id")[0].as_py())
+                    ids = [np.append(encode(t), end_id).astype(kind).tobytes() for t in part.column("text").to_pylist()]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.large_binary())], ["doc_id", "ids"])
 
-        batches = (b for b in batches if b.num_rows)
-        first = next(batches, None)
-        if first is None:
-            return
-        name = f"{uuid.uuid4().hex}.tokens"
-        lowest = first.column("doc_id")[0].as_py()
-
-        def all_batches():
-            yield first
-            yield from batches
-
-        documents, ids = _write_file(f"{folder}/{name}", kind, all_batches())
-        yield pa.RecordBatch.from_pylist([{"name": name, "lowest": lowest, "documents": documents, "ids": ids}],
-                                         pa.schema([("name", pa.string()), ("lowest", pa.int64()), ("documents", pa.int64()), ("ids", pa.int64())]))
-
-    tokens = stored(texts.mapInArrow(encode, "doc_id long, ids binary"), "token-ids")
-    total = tokens.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    order = ["doc_id", F.xxhash64("ids")]
-    tokens = tokens.repartitionByRange(total // (kind.itemsize * file_ids) + 1, *order).sortWithinPartitions(*order)
+        rows = encoded()
+        first = next(rows, None)
+        if first is not None:
+            name = f"{uuid.uuid4().hex}.tokens"
+            documents, ids = _write_file(f"{folder}/{name}", kind, chain([first], rows))
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([documents]), pa.array([ids])], ["name", "documents", "ids"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    order = ["doc_id", F.xxhash64("text")]
+    ranges = texts.repartitionByRange(total // file_bytes + 1, *order).sortWithinPartitions(*order)
     system, place = _open(folder)
     system.create_dir(place)
-    files = tokens.mapInArrow(write, "name string, lowest long, documents long, ids long")
+    files = ranges.mapInArrow(write, "name string, documents long, ids long")
     files.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/index")
 
 
