@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.config import AS_OF, RUN_TS, run_dir
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
 from tillroll.operators import (approx, baskets, clean, deltas, duplicates, learning, metrics, model, planning, pricing,
-                                quality, sampling, segments, stock_history)
+                                quality, restatements, sampling, segments, stock_history, transfers)
 from tillroll.plans import incremental, layers
 from tillroll.sources import files
 from tillroll.sources.catalog import publish_table, read_table
@@ -250,6 +250,18 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.products_bought_together(Landing(spark, root).sales())
 
 
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Units that stores with a surplus send to stores at risk of running out."""
+    land = Landing(spark, root)
+    return transfers.stock_transfer_plan(land.clean("stock_snapshots"), land.clean("stores"))
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly net sales before and after each later extract."""
+    land = Landing(spark, root)
+    return restatements.sales_restatements(land.raw("sale_records"), land.raw("sale_deltas"))
+
+
 # Quality.
 
 def deduplicate_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
