@@ -24,11 +24,11 @@ from tillroll.streaming.jobs import read_batches, start_batches, summed_rows
 # What the lines of a sale add to their day; amounts count their known values, as a sum without any is NULL.
 LINE_SUMS = ("total_orders", "effective_orders", "units_sold", "gross_sales", "gross_known", "discounts", "discounts_known", "net_sales")
 DAILY_SUMS = (*LINE_SUMS, "refunds", "net_after_returns")
-_DAILY = summed_rows(["sale_date", "channel"], DAILY_SUMS)
+_DAILY = summed_rows(["day"], DAILY_SUMS)
 
 
 def _daily_sums(groups: dict, refund: float) -> dict:
-    """What a sale adds to each date and channel: every line takes the sale's whole refund."""
+    """What a sale adds to each day (a date and channel): every line takes the sale's whole refund."""
     return {day: [*sums, sums[0] * refund, sums[7] - sums[1] * refund] for day, sums in groups.items()}
 
 
@@ -36,22 +36,20 @@ def _match(key: tuple, frames: Iterable, state: GroupState) -> Iterator:
     """Take in lines and returns of one sale id, and return how its days change."""
     import pandas as pd
 
-    groups, refund = {}, 0.0
-    if state.exists:
-        held, refund = json.loads(state.get[0])
-        groups = {(date, channel): sums for date, channel, sums in held}
+    groups, refund = json.loads(state.get[0]) if state.exists else ({}, 0.0)
     before = _daily_sums(groups, refund)
+    none = [0.0] * len(DAILY_SUMS)
     for frame in frames:
-        for row in frame.itertuples(index=False):
-            if not pd.isna(row.refund):
-                refund += row.refund
-                continue
-            day = (None if pd.isna(row.sale_date) else str(row.sale_date), None if pd.isna(row.channel) else row.channel)
-            line = [getattr(row, c) for c in LINE_SUMS]
-            groups[day] = [a + b for a, b in zip(groups.get(day, [0] * len(line)), line)]
-    state.update((json.dumps([[[*day, [float(x) for x in sums]] for day, sums in groups.items()], refund]),))
-    rows = [(*day, *(a - b for a, b in zip(sums, before.get(day, [0] * len(sums))))) for day, sums in _daily_sums(groups, refund).items()]
-    yield pd.DataFrame([r for r in rows if any(r[2:])], columns=["sale_date", "channel", *DAILY_SUMS]).astype(dict.fromkeys(DAILY_SUMS, "float64"))
+        for _, day, returned, *line in frame.itertuples(index=False, name=None):
+            if returned == returned:  # Lines of a sale have no refund, which arrives as NaN.
+                refund += returned
+            else:
+                groups[day] = [a + b for a, b in zip(groups.get(day, none), line)]
+    state.update((json.dumps([groups, refund]),))
+    changed = {day: [a - b for a, b in zip(sums, before.get(day, none))] for day, sums in _daily_sums(groups, refund).items()}
+    rows = [(day, *sums) for day, sums in changed.items() if any(sums)]
+    if rows:
+        yield pd.DataFrame(dict(zip(("day", *DAILY_SUMS), zip(*rows))))
 
 
 def daily_sales_stream(sales: DataFrame, returns: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -67,12 +65,12 @@ def daily_sales_stream(sales: DataFrame, returns: DataFrame, path: str, checkpoi
             "discounts": F.col("discount_amount"), "discounts_known": F.col("discount_amount").isNotNull().cast("int"),
             "net_sales": F.when(eff, F.col("net_amount"))}
     lines = clean.clean_sales(sales, now).withColumn("_effective", model.is_effective()).select(
-        "sale_id", F.col("sale_date").cast("string"), "channel", F.lit(None).cast("double").alias("refund"),
+        "sale_id", F.to_json(F.array(F.col("sale_date").cast("string"), "channel")).alias("day"), F.lit(None).cast("double").alias("refund"),
         *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in sums.items()])
     refunds = clean.clean_returns(returns, now).filter("is_valid_return and sale_id is not null").select(
         "sale_id", F.col("refund_amount").alias("refund"))
     changes = (lines.unionByName(refunds, allowMissingColumns=True).groupBy("sale_id").applyInPandasWithState(
-        _match, "sale_date string, channel string, " + ", ".join(f"{c} double" for c in DAILY_SUMS), "sale string",
+        _match, "day string, " + ", ".join(f"{c} double" for c in DAILY_SUMS), "sale string",
         "update", GroupStateTimeout.NoTimeout))
     return start_batches(changes, path, checkpoint, _DAILY, available_now, interval, wait)
 
@@ -82,5 +80,6 @@ def read_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     known = {"gross_sales": "gross_known", "discounts": "discounts_known"}
     columns = [F.col(m).cast("long") if m in metrics.ALL_MEASURES[:3] else round2(F.when(F.col(known[m]) > 0, F.col(m)) if m in known else F.col(m))
                for m in metrics.ALL_MEASURES]
+    day = F.from_json("day", "array<string>")
     return read_batches(spark, path, _DAILY).select(
-        F.col("sale_date").cast("date"), "channel", *[c.alias(m) for c, m in zip(columns, metrics.ALL_MEASURES)])
+        day[0].cast("date").alias("sale_date"), day[1].alias("channel"), *[c.alias(m) for c, m in zip(columns, metrics.ALL_MEASURES)])
