@@ -21,6 +21,9 @@ PERIOD_END = dt.date(2026, 9, 30)
 RUN_TS = dt.datetime(2026, 10, 1, 0, 0, 0)
 AS_OF = dt.date(2026, 9, 30)
 
+# Purchase outlooks start 30 days before the period's end, so that they can be checked.
+OUTLOOK_CUTOFF = dt.date(2026, 8, 31)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.contracts import SOURCE_TABLES
-from tillroll.operators import clean, metrics, model, quality
+from tillroll.operators import clean, comparison, metrics, model, quality
 from tillroll.sources.catalog import name_table, publish_table, read_table
 from tillroll.sources.files import audit_landing, default_manifest, enforce_landing, landed_files
 from tillroll.sources.landing import scan_landing
@@ -149,14 +149,17 @@ def name_layer_tables(spark: SparkSession, target: str, built: DataFrame, fmt: s
 
 
 def build_gold(spark: SparkSession, target: str, run_ts: dt.datetime | None = None,
-               as_of: dt.date | None = None, fmt: str = "parquet") -> LayerResult:
+               as_of: dt.date | None = None, fmt: str = "parquet", gold: str | None = None,
+               replaced: Mapping[str, DataFrame] | None = None) -> LayerResult:
     """Build the star schema and KPI tables from silver; gate on non-empty tables.
 
     The fact is stored first and read back, so the three KPI tables reuse it
-    instead of re-running the sale-to-return join.
+    instead of re-running the sale-to-return join. To try a build out beside the
+    published one, pass another folder as ``gold`` and the cleaned tables that
+    differ from the stored ones as ``replaced``.
     """
-    silver = {t: read_table(spark, f"{target}/silver/{t}", fmt) for t in SOURCE_TABLES}
-    gold = f"{target}/gold"
+    silver = {t: read_table(spark, f"{target}/silver/{t}", fmt) for t in SOURCE_TABLES} | dict(replaced or {})
+    gold = gold or f"{target}/gold"
     counts = {}
     counts["dim_product"] = _write_counted(
         model.dim_product(silver["products"], silver["suppliers"], run_ts), f"{gold}/dim_product", fmt)
@@ -183,6 +186,25 @@ def build_gold(spark: SparkSession, target: str, run_ts: dt.datetime | None = No
     return LayerResult("gold", counts, profiles)
 
 
+COMPARISON_SCHEMA = "table_name string, rows_old bigint, rows_new bigint, only_old bigint, only_new bigint"
+
+
+def compare_gold(spark: SparkSession, old: str, new: str, differences: str, fmt: str = "parquet") -> DataFrame:
+    """Per gold table, the rows of the builds in folders ``old`` and ``new`` and those that only one has.
+
+    The rows left over are stored below ``differences``, one table for each gold
+    table, marked with their build. Neither build is changed.
+    """
+    rows = []
+    for t in GOLD_TABLES:
+        builds = [read_table(spark, f"{folder}/{t}", fmt) for folder in (old, new)]
+        publish_table(comparison.leftover_rows(*builds), f"{differences}/{t}", fmt)
+        left = read_table(spark, f"{differences}/{t}", fmt).groupBy("build").agg(F.sum("copies")).collect()
+        only = {r[0]: r[1] for r in left}
+        rows.append((t, *[b.count() for b in builds], only.get("old", 0), only.get("new", 0)))
+    return spark.createDataFrame(rows, COMPARISON_SCHEMA)
+
+
 RECORD_SCHEMA = "run_id string, at timestamp, layer string, table_name string, row_count bigint"
 
 

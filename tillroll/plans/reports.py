@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import AS_OF, RUN_TS, run_dir
+from tillroll.config import AS_OF, OUTLOOK_CUTOFF, RUN_TS, run_dir
 from tillroll.contracts import ALL_TABLES, SOURCE_TABLES
 from tillroll.operators import (approx, baskets, clean, deltas, duplicates, learning, metrics, model, planning, pricing,
-                                quality, restatements, sampling, segments, stock_history, transfers)
+                                outlook, persons, quality, restatements, sampling, segments, stock_history, transfers)
 from tillroll.plans import incremental, layers
 from tillroll.sources import files
 from tillroll.sources.catalog import publish_table, read_table
@@ -488,6 +488,22 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
     return layers.build_gold(spark, target, RUN_TS, AS_OF).to_frame(spark)
 
 
+def compare_gold_builds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What merging the sale extract would change in each published gold table.
+
+    The landed tables are published below ``target`` (by default a new folder). A
+    candidate build with the extract's sales goes beside them, and so do the rows
+    by which the two differ.
+    """
+    target = target or run_dir(spark, "compare_gold_builds")
+    run_all_layers(spark, root, target)
+    land = Landing(spark, root)
+    merged = deltas.upsert_sale_deltas(land.raw("sale_records"), land.raw("sale_deltas"))
+    layers.build_gold(spark, target, RUN_TS, AS_OF, gold=f"{target}/candidate",
+                      replaced={"sale_records": clean.clean_sales(merged, RUN_TS)})
+    return layers.compare_gold(spark, f"{target}/gold", f"{target}/candidate", f"{target}/differences")
+
+
 def run_all_layers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Landing audit, bronze, silver and gold in order, each gated.
 
@@ -592,6 +608,18 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.customer_clusters(rfm)
 
 
+def unify_members(spark: SparkSession, root: str) -> DataFrame:
+    """Member records that belong to one person, with the purchases of all of them."""
+    land = Landing(spark, root)
+    return persons.unify_members(land.clean("members"), land.fact())
+
+
+def member_purchase_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a member buys within 30 days, as of a month before the period's end, and whether they did."""
+    land = Landing(spark, root)
+    return outlook.member_purchase_outlook(land.sales(), land.clean("members"), OUTLOOK_CUTOFF)
+
+
 def return_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a valid return for every effective sale."""
     land = Landing(spark, root)
