@@ -18,7 +18,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
+from tillroll.sources.staging import stored
 
 LEAST_DOCUMENTS = 30
 # Added to every count, so that a word that a source lacks still has a share.

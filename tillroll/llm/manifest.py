@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
+from tillroll.sources.staging import stored
 
 CHILDREN = 3
 # Levels built at a time: a group has at most CHILDREN ** LEVELS nodes.

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
+from tillroll.sources.staging import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEEDS = 24

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import load_byte_bpe
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
+from tillroll.sources.staging import stored
 
 WINDOW_TOKENS = 2048
 END_ID = 1

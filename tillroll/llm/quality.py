@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
 from tillroll.llm.words import text_batches, words
+from tillroll.sources.staging import stored
 
 WEIGHT_BITS = 18
 TRAINING_ROWS = 12_000

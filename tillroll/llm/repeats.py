@@ -29,9 +29,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
 from tillroll.llm.suffixes import equal_prefixes
 from tillroll.llm.words import powers, text_batches
+from tillroll.sources.staging import stored
 
 LENGTH = 50
 ANCHOR = 24

@@ -16,8 +16,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
-from tillroll.llm.staging import join_stored, stored
+from tillroll.llm.staging import join_stored
+from tillroll.operators.components import connected_components
+from tillroll.sources.staging import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

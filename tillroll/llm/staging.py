@@ -1,25 +1,15 @@
-"""Intermediate tables in the cluster's shared folder, and joins that check sizes."""
+"""Joins with stored intermediate tables that check sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import run_dir
-
 # Stored tables up to this size are sent to every executor instead of
 # shuffling the large side of a join; larger ones are joined by shuffling.
 BROADCAST_BYTES = 16 << 20
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once and read it back: later uses neither recompute it nor
-    depend on the executors that made it."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_stored(large: DataFrame, small: DataFrame, on: Column | list[str], how: str,
                 payload: Column | None = None) -> DataFrame:
     """Join ``large`` to a stored table, broadcasting that table only if it is small.
