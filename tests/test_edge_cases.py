@@ -10,9 +10,10 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.contracts import landing_schema
-from tillroll.operators import clean, metrics, model, quality, segments
+from tillroll.operators import clean, learning, metrics, model, quality, segments
 
 D = "2026-01-01"
 
@@ -181,6 +182,30 @@ def test_exact_cut_points_match_definition(spark):
     assert all(len(codes) == 1 for codes in by_value.values())
 
 
+@pytest.mark.parametrize("accuracy", [segments.ACCURACY, 2])  # with 2, the first ranges miss most cut points
+def test_exact_cut_points_of_uneven_values(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(segments, "ACCURACY", accuracy)
+    monkeypatch.setattr(segments, "MARGIN", 0)
+    uneven = F.pow(F.lit(10.0), (F.xxhash64("id") % 1000) / 50.0)
+    df = spark.range(5000).select(F.when(F.col("id") % 3 == 0, F.lit(7.5)).when(F.col("id") % 7 != 0, uneven).alias("v"),
+                                  F.lit(None).cast("double").alias("none"), F.lit(4).alias("same"), F.lit(float("nan")).alias("nan"))
+    values = sorted(r["v"] for r in df.filter("v IS NOT NULL").collect())
+    assert segments.exact_cut_points(df, ["v", "none", "same", "nan"]) == {
+        "v": [values[-(-k * len(values) // 5) - 1] for k in range(1, 5)], "none": [None] * 4, "same": [4.0] * 4, "nan": [None] * 4}
+    assert segments.exact_cut_points(df.limit(0), ["v"]) == {"v": [None] * 4}
+
+
+def test_propensity_features_tell_guests_from_members(spark):
+    fact = spark.createDataFrame(
+        [("s1", "m1"), ("s2", None), ("s3", None), ("s4", "unlisted")], "sale_id string, customer_id string").selectExpr(
+        "*", "'p' AS product_id", "true AS is_valid", "false AS is_cancelled", "false AS has_return", "'web' AS channel",
+        "'card' AS payment_method", "0.0 AS discount_rate", "1.0 AS unit_price", "1 AS quantity", "customer_id IS NULL AS is_guest")
+    products = spark.createDataFrame([("p", "toys")], "product_id string, category string")
+    members = spark.createDataFrame([("m1", "gold"), ("m2", "basic"), (None, "none")], "customer_id string, loyalty_segment string")
+    found = learning.propensity_features(fact, products, members)
+    assert {r["sale_id"]: r["loyalty_segment"] for r in found.collect()} == {"s1": "gold", "s2": "guest", "s3": "guest", "s4": "unknown"}
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

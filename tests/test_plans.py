@@ -63,3 +63,9 @@ def test_quality_profile_reads_only_flag_inputs(spark, sf0001):
     plan = plan_of(reports.stock_quality(spark, sf0001))
     (schema,) = _read_schemas(plan)
     assert set(re.findall(r"(\w+):", schema)) == {"stock_on_hand", "reorder_point"}
+
+
+def test_unparseable_values_aggregate_rows_as_they_are(spark, sf0001):
+    plan = plan_of(reports.unparseable_values(spark, sf0001), "simple")
+    # Each table's only generated rows are those of its one aggregate.
+    assert plan.count("Generate") == plan.count("FileScan") == 6 and "Generate explode" not in plan

@@ -70,11 +70,17 @@ PROPENSITY_NUMBERS = ("discount_rate", "log_price", "quantity", "is_guest_num")
 
 
 def propensity_features(fact: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per effective sale line with its return label and features."""
+    """One row per effective sale line with its return label and features.
+
+    Guest lines, which can be a third of all, carry their sale id into the join
+    with members instead of one common NULL; it spreads them and matches nobody.
+    """
     cat = products.groupBy("product_id").agg(F.min("category").alias("category"))
-    seg = members.groupBy("customer_id").agg(F.min("loyalty_segment").alias("loyalty_segment"))
-    lines = (fact.filter(is_effective())
-             .join(cat, "product_id", "left").join(seg, "customer_id", "left"))
+    seg = (members.groupBy(F.struct("customer_id", F.lit(None).cast("string").alias("guest_sale")).alias("_buyer"))
+           .agg(F.min("loyalty_segment").alias("loyalty_segment")))
+    buyer = F.struct("customer_id", F.when(F.col("customer_id").isNull(), F.col("sale_id")).alias("guest_sale"))
+    lines = (fact.filter(is_effective()).withColumn("_buyer", buyer)
+             .join(cat, "product_id", "left").join(seg, "_buyer", "left"))
     return lines.select(
         "sale_id",
         F.col("has_return").cast("double").alias("label"),

@@ -216,15 +216,18 @@ def sales_by_attribute(sales: DataFrame, returns_totals: DataFrame, products: Da
     """Daily-sales measures by a product attribute and a store attribute.
 
     Lines whose product or store is unknown keep a NULL attribute and still
-    count, so column totals equal those of the daily report. The master
-    tables are reduced to one row per key before the join.
+    count, so column totals equal those of the daily report. Sales are summed
+    per product and store before they meet the master tables, which are reduced
+    to one row per key.
     """
-    lines = (sales
-             .join(one_per_key(products, "product_id", product_attr), "product_id", "left")
-             .join(one_per_key(stores, "store_id", store_attr), "store_id", "left"))
     measures = ("total_orders", "effective_orders", "units_sold", "gross_sales",
                 "net_sales", "refunds", "net_after_returns")
-    return sales_rollup(lines, returns_totals, [product_attr, store_attr], measures)
+    pairs = sales_rollup(sales, returns_totals, ["product_id", "store_id"], measures, rounded=False)
+    summed = (pairs
+              .join(one_per_key(products, "product_id", product_attr), "product_id", "left")
+              .join(one_per_key(stores, "store_id", store_attr), "store_id", "left")
+              .groupBy(product_attr, store_attr).agg(*[F.sum(m).alias(m) for m in measures]))
+    return summed.select(product_attr, store_attr, *[_finish(m) for m in measures])
 
 
 def store_daily_performance(sales: DataFrame, returns_totals: DataFrame, stores: DataFrame) -> DataFrame:

@@ -33,12 +33,15 @@ def sales_period(sales: DataFrame, start: dt.date | None = None,
 
 
 def weekly_units(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Effective units per store, category and week (weeks start on Monday)."""
+    """Effective units per store, category and week (weeks start on Monday).
+
+    Lines are summed per product before they meet the products.
+    """
     cat = one_per_key(products, "product_id", "category")
     eff = sales.filter(is_effective() & F.col("sale_date").isNotNull())
-    return (eff.join(cat, "product_id", "left")
-            .groupBy("store_id", "category", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
-            .agg(F.sum("quantity").cast("double").alias("units")))
+    return (eff.groupBy("store_id", "product_id", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
+            .agg(F.sum("quantity").alias("units")).join(cat, "product_id", "left")
+            .groupBy("store_id", "category", "week_start").agg(F.sum("units").cast("double").alias("units")))
 
 
 def weekly_demand_forecast(sales: DataFrame, products: DataFrame, history_end: dt.date | None = None,
@@ -150,8 +153,9 @@ def store_stock_turnover(sales: DataFrame, stock: DataFrame, products: DataFrame
         return after & (F.col(c) <= F.lit(period_end)) if period_end else after
 
     sold = (sales.filter(is_effective() & in_period("sale_date"))
+            .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("_units"))
             .join(cat, "product_id", "left")
-            .groupBy("store_id", "category").agg(F.sum("quantity").cast("bigint").alias("_units")))
+            .groupBy("store_id", "category").agg(F.sum("_units").cast("bigint").alias("_units")))
     daily = (stock.filter(in_period("snapshot_date") & F.col("stock_on_hand").isNotNull())
              .join(cat, "product_id", "left")
              .groupBy("store_id", "category", "snapshot_date")

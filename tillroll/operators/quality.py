@@ -289,27 +289,23 @@ def unparseable_values(raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataF
     """Per table and column, raw values that cleaning turns into NULL.
 
     Cleaning is a row-wise projection, so each raw value is checked against
-    the same expression the cleaner uses, in one pass per table; the example
-    is the smallest such raw text.
+    the same expression the cleaner uses. One aggregate per table covers all its
+    columns; the example is the smallest such raw text.
     """
     parts = []
     for table, cols in UNPARSEABLE_COLUMNS.items():
         if table not in raw:
             continue
         df = raw[table]
-        lost_exprs = []
+        found = []
         for col, kind in cols:
-            clean = cleaned_value(df, table, col)
-            text = (F.when(F.isnan(F.col(col)), F.lit("NaN")).otherwise(F.col(col).cast("string"))
-                    if kind == "money" else F.col(col).cast("string"))
-            lost = F.col(col).isNotNull() & clean.isNull()
-            lost_exprs.append(F.struct(F.lit(col).alias("column_name"),
-                                       F.when(lost, text).alias("bad")))
-        exploded = df.select(F.explode(F.array(*lost_exprs)).alias("v")).select("v.*")
-        parts.append(exploded.filter(F.col("bad").isNotNull())
-                     .groupBy("column_name")
-                     .agg(F.count(F.lit(1)).alias("bad_values"), F.min("bad").alias("example"))
-                     .select(F.lit(table).alias("table_name"), "column_name", "bad_values", "example"))
+            text = F.col(col).cast("string")
+            if kind == "money":
+                text = F.when(F.isnan(col), F.lit("NaN")).otherwise(text)
+            lost = F.when(F.col(col).isNotNull() & cleaned_value(df, table, col).isNull(), text)
+            found.append(F.struct(F.lit(col).alias("column_name"), F.count(lost).alias("bad_values"), F.min(lost).alias("example")))
+        parts.append(df.agg(F.array(*found).alias("found")).select(F.lit(table).alias("table_name"), F.inline("found"))
+                     .filter("bad_values > 0"))
     return _union(parts)
 
 

@@ -5,110 +5,101 @@ Cut point ``c_k`` of a measure is the smallest value ``v`` such that at least
 exact discrete percentile normally needs every distinct value in one task;
 monetary value is nearly unique per customer, so that does not scale.
 
-Instead the cut points are found in two bounded passes:
+Instead each cut point is searched for by counting:
 
-1. ``percentile_approx`` (a mergeable Greenwald-Khanna sketch of fixed size)
-   brackets each cut point between two values whose ranks are known to lie
-   below and above the target rank.
-2. One pass counts the customers below each bracket and gathers only the
-   values inside the brackets, whose number is a small, fixed fraction of the
-   customers; a window over those few rows per cut point finds the exact one.
+1. ``percentile_approx`` (a mergeable sketch of fixed size) gives a narrow range
+   of values around it.
+2. Each pass counts the customers in ``SLICES`` equal slices of every open range
+   and goes on with the slice that holds the wanted rank, until that slice has
+   only one value.
 
-Only the twelve cut points (three measures, four each) reach the driver; the
-scores are then plain ``when`` expressions.
+No task ever sorts or gathers the values, and the driver gets at most
+``SLICES + 1`` counts for each of the twelve cut points (three measures, four each) in
+a pass. The scores are then plain ``when`` expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import nan_to_null
+
 # Sketch accuracy: rank error at most 1/ACCURACY of the row count.
 ACCURACY = 10_000
-# Half-width of each bracket, in units of the sketch's rank error.
+# Half-width of a first range, in units of the sketch's rank error.
 MARGIN = 3
+# Slices that a pass cuts a range into.
+SLICES = 1000
+
+
+@dataclass(frozen=True)
+class Search:
+    """A cut point known to lie between two values, as the ``rank``-th smallest value from ``low`` on."""
+
+    column: str
+    k: int
+    rank: int
+    low: float
+    high: float
 
 
 def exact_cut_points(df: DataFrame, columns: Sequence[str], parts: int = 5) -> dict[str, list]:
     """Exact discrete ``k/parts`` percentiles (k = 1 .. parts-1) of each column.
 
-    NULL values are ignored. Returns ``{column: [c_1, ..., c_{parts-1}]}``.
-    Should a cut point fall outside its bracket (the sketch's error bound
-    makes this a should-not-happen), the search is repeated with brackets
-    ten times wider.
+    NULL and NaN are ignored; a column without values has None for each cut point.
+    Returns ``{column: [c_1, ..., c_{parts-1}]}``. ``df`` is read about four times,
+    so it should be stored.
     """
-    margin = MARGIN
-    for _ in range(3):
-        try:
-            return _cut_points(df, columns, parts, margin / ACCURACY)
-        except _OutsideBracket:
-            margin *= 10
-    return _cut_points(df, columns, parts, 0.5)
-
-
-class _OutsideBracket(RuntimeError):
-    pass
-
-
-def _cut_points(df: DataFrame, columns: Sequence[str], parts: int, eps: float) -> dict[str, list]:
-    ks = list(range(1, parts))
-    probs = []
-    for k in ks:
-        q = k / parts
-        probs += [max(0.0, q - eps), min(1.0, q + eps)]
-    sketch = df.agg(
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(c, probs, ACCURACY).alias(f"p_{i}") for i, c in enumerate(columns)],
-    ).collect()[0]
-    result: dict[str, list] = {}
-    bands = []
-    targets = {}
-    for i, c in enumerate(columns):
-        n = sketch[f"n_{i}"]
-        if not n:
-            result[c] = [None] * len(ks)
-            continue
-        p = sketch[f"p_{i}"]
-        for j, k in enumerate(ks):
-            lo, hi = p[2 * j], p[2 * j + 1]
-            targets[(c, k)] = ((k * n + parts - 1) // parts, lo, hi)
-            bands.append((c, k, lo, hi))
-    if not bands:
-        return result
-    # Rows below each bracket (one aggregate row) and the values inside the
-    # brackets (a small fraction of the rows), combined in a single job.
-    spark = df.sparkSession
-    below_row = df.agg(*[F.count_if(F.col(c) < F.lit(lo)).alias(f"b{i}")
-                         for i, (c, k, lo, _) in enumerate(bands)])
-    below = below_row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("measure"), F.lit(k).alias("k"), F.col(f"b{i}").alias("below"))
-        for i, (c, k, _, _) in enumerate(bands)])).alias("b")).select("b.*")
-    inside = F.array(*[
-        F.when(F.col(c).between(F.lit(lo), F.lit(hi)),
-               F.struct(F.lit(c).alias("measure"), F.lit(k).alias("k"),
-                        F.col(c).cast("double").alias("v")))
-        for c, k, lo, hi in bands])
-    values = (df.select(F.explode(inside).alias("e"))
-              .filter(F.col("e").isNotNull()).select("e.*")
-              .groupBy("measure", "k", "v").count())
-    w = Window.partitionBy("measure", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = values.withColumn("cum", F.sum("count").over(w))
-    targets_df = spark.createDataFrame(
-        [(c, k, int(targets[(c, k)][0])) for c, k, _, _ in bands], "measure string, k int, target long")
-    # Both side tables hold one row per bracket (at most 3 x (parts - 1)), so they are broadcast.
-    offsets = below.join(targets_df, ["measure", "k"])
-    hits = (cum.join(F.broadcast(offsets), ["measure", "k"])
-            .filter((F.col("below") < F.col("target")) & (F.col("below") + F.col("cum") >= F.col("target")))
-            .groupBy("measure", "k").agg(F.min("v").alias("cut"))
-            .collect())
-    found = {(r["measure"], r["k"]): r["cut"] for r in hits}
-    for c, k, _, _ in bands:
-        if (c, k) not in found:
-            raise _OutsideBracket(f"cut point {k} of {c} fell outside its sketch bracket")
-        result.setdefault(c, [None] * len(ks))[k - 1] = found[(c, k)]
-    return result
+    values = df.select(*[nan_to_null(F.col(c)).alias(c) for c in columns])
+    margin = MARGIN / ACCURACY
+    shares = [min(1.0, max(0.0, k / parts + side)) for k in range(1, parts) for side in (-margin, margin)]
+    totals = values.agg(*[F.struct(F.count(c), F.min(c), F.max(c), F.percentile_approx(c, shares, ACCURACY)).alias(c)
+                          for c in columns]).first()
+    cuts: dict[str, list] = {c: [None] * (parts - 1) for c in columns}
+    whole = {(c, k): Search(c, k, -(-k * totals[c][0] // parts), totals[c][1], totals[c][2])
+             for c in columns if totals[c][0] for k in range(1, parts)}
+    if not whole:
+        return cuts
+    ranges = {(c, k): totals[c][3][2 * k - 2:2 * k] for c, k in whole}
+    below = values.agg(*[F.count_if(F.col(c) < low) for (c, _), (low, _) in ranges.items()]).first()
+    searches = [Search(s.column, s.k, s.rank - n, *ranges[key]) for (key, s), n in zip(whole.items(), below)]
+    while searches:
+        still_open = []
+        for s, slices in zip(searches, _count_slices(values, searches)):
+            if not 0 < s.rank <= sum(r["count"] for r in slices):
+                still_open.append(whole[s.column, s.k])  # the sketch was further off than it should be
+                continue
+            rank = s.rank
+            for r in slices:
+                if rank <= r["count"]:
+                    break
+                rank -= r["count"]
+            if r["low"] == r["high"]:
+                cuts[s.column][s.k - 1] = r["low"]
+            else:
+                still_open.append(Search(s.column, s.k, rank, r["low"], r["high"]))
+        searches = still_open
+    return cuts
+
+
+def _count_slices(values: DataFrame, searches: Sequence[Search]) -> list[list]:
+    """For each search, the non-empty slices of its range in order: number of rows, smallest and largest value."""
+    entries = []
+    for i, s in enumerate(searches):
+        v = F.col(s.column)
+        # The largest value has a slice of its own, so every pass narrows the range.
+        part = F.when(v == s.high, SLICES).otherwise(F.floor((v - s.low) / ((s.high - s.low) or 1.0) * SLICES).cast("int"))
+        entries.append(F.when(v.between(s.low, s.high), F.struct(F.lit(i).alias("search"), part.alias("slice"), v.alias("v"))))
+    counted = (values.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*").groupBy("search", "slice")
+               .agg(F.count("*").alias("count"), F.min("v").alias("low"), F.max("v").alias("high")).collect())
+    found: list[list] = [[] for _ in searches]
+    for r in sorted(counted, key=lambda r: r["slice"]):
+        found[r["search"]].append(r)
+    return found
 
 
 def rfm_segments(rfm: DataFrame) -> DataFrame:

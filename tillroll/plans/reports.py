@@ -21,6 +21,7 @@ from tillroll.plans import incremental, layers
 from tillroll.sources import files
 from tillroll.sources.catalog import publish_table, read_table
 from tillroll.sources.parts import TableSet
+from tillroll.sources.staging import stored
 from tillroll.streaming import jobs as streaming
 from tillroll.streaming import matching
 from tillroll.sources.landing import scan_landing
@@ -385,9 +386,12 @@ def check_min_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Invariants between the layers built from the landing; raises on failure."""
+    """Invariants between the layers built from the landing; raises on failure.
+
+    The fact is stored once, since every check on sales reads it.
+    """
     land = Landing(spark, root)
-    fact = land.fact()
+    fact = stored(land.fact(), "layer_reconciliation")
     daily = metrics.daily_sales(fact)
     stock = land.clean("stock_snapshots")
     inv = metrics.daily_inventory(stock)
