@@ -132,3 +132,16 @@ def test_sales_and_returns_meet_in_any_order(spark, sf0001, scratch, monkeypatch
     got = matching.read_daily_sales(spark, table)
     assert got.columns == want.columns
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_a_streamed_merge_writes_large_months_by_several_tasks(spark, sf0001, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    tables, before = TableSet(spark, scratch), spark.conf.get(size)
+    incremental.store_sales(tables, scan_landing(spark, sf0001, "sale_records").repartition(8))
+    spark.conf.set(size, "2k")
+    try:
+        jobs.apply_deltas_stream(jobs.read_landing_stream(spark, sf0001, "sale_deltas"), scratch, f"{scratch}/ckpt")
+    finally:
+        spark.conf.set(size, before)
+    merged = TableSet(spark, scratch)
+    assert max(len(merged.read("sales", [month]).inputFiles()) for month in merged.folders["sales"]) > 1
