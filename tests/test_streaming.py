@@ -134,6 +134,13 @@ def test_sales_and_returns_meet_in_any_order(spark, sf0001, scratch, monkeypatch
     assert_same_rows(got.collect(), want.collect())
 
 
+def test_daily_sales_keep_their_state_without_python(spark, sf0001, scratch, capsys):
+    streams = [jobs.read_landing_stream(spark, sf0001, t) for t in ("sale_records", "return_events")]
+    matching.daily_sales_stream(*streams, f"{scratch}/daily", f"{scratch}/ckpt").explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_a_streamed_merge_writes_large_months_by_several_tasks(spark, sf0001, scratch):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     tables, before = TableSet(spark, scratch), spark.conf.get(size)

@@ -1,55 +1,25 @@
 """Daily sales with refunds, from sales and returns that stream in apart.
 
-The state holds, for each sale id, the sums of its lines by date and channel and
-its refunds so far. Whatever arrives, the change that it makes to the daily
-figures is written: a late return corrects the day of its sale, and a late sale
-brings the refunds that waited for it. The daily table is the sum of all changes,
-so arrival order, batch sizes and restarts don't matter.
+The state holds the sums of each sale id's lines by date and channel, and its refunds
+so far. What a batch changes is written with its new sums; readers bring the newest
+sums of lines and refunds together by sale id. So a late return corrects the day of
+its sale, a late sale finds the refunds that waited for it, and arrival order, batch
+sizes and restarts don't matter.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions import round2
 from tillroll.operators import clean, metrics, model
-from tillroll.streaming.jobs import read_batches, start_batches, summed_rows
-
-# What the lines of a sale add to their day; amounts count their known values, as a sum without any is NULL.
-LINE_SUMS = ("total_orders", "effective_orders", "units_sold", "gross_sales", "gross_known", "discounts", "discounts_known", "net_sales")
-DAILY_SUMS = (*LINE_SUMS, "refunds", "net_after_returns")
-_DAILY = summed_rows(["day"], DAILY_SUMS)
-
-
-def _daily_sums(groups: dict, refund: float) -> dict:
-    """What a sale adds to each day (a date and channel): every line takes the sale's whole refund."""
-    return {day: [*sums, sums[0] * refund, sums[7] - sums[1] * refund] for day, sums in groups.items()}
-
-
-def _match(key: tuple, frames: Iterable, state: GroupState) -> Iterator:
-    """Take in lines and returns of one sale id, and return how its days change."""
-    import pandas as pd
+from tillroll.streaming.jobs import latest_rows, read_batches, start_batches
 
-    groups, refund = json.loads(state.get[0]) if state.exists else ({}, 0.0)
-    before = _daily_sums(groups, refund)
-    none = [0.0] * len(DAILY_SUMS)
-    for frame in frames:
-        for _, day, returned, *line in frame.itertuples(index=False, name=None):
-            if returned == returned:  # Lines of a sale have no refund, which arrives as NaN.
-                refund += returned
-            else:
-                groups[day] = [a + b for a, b in zip(groups.get(day, none), line)]
-    state.update((json.dumps([groups, refund]),))
-    changed = {day: [a - b for a, b in zip(sums, before.get(day, none))] for day, sums in _daily_sums(groups, refund).items()}
-    rows = [(day, *sums) for day, sums in changed.items() if any(sums)]
-    if rows:
-        yield pd.DataFrame(dict(zip(("day", *DAILY_SUMS), zip(*rows))))
+SALE_KEYS = ("sale_id", "sale_date", "channel", "is_return")
+SALE_SUMS = ("total_orders", "effective_orders", "units_sold", "gross_sales", "discounts", "net_sales", "refund")
+_SALES = latest_rows(SALE_KEYS, SALE_SUMS)
 
 
 def daily_sales_stream(sales: DataFrame, returns: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -59,27 +29,24 @@ def daily_sales_stream(sales: DataFrame, returns: DataFrame, path: str, checkpoi
     Nothing is dropped as late, so the state grows with the sales. Returns of
     unknown sales wait there and count nowhere.
     """
-    eff, now = F.col("_effective"), F.current_timestamp()
-    sums = {"total_orders": F.lit(1), "effective_orders": eff.cast("int"), "units_sold": F.when(eff, F.col("quantity")),
-            "gross_sales": F.col("gross_amount"), "gross_known": F.col("gross_amount").isNotNull().cast("int"),
-            "discounts": F.col("discount_amount"), "discounts_known": F.col("discount_amount").isNotNull().cast("int"),
-            "net_sales": F.when(eff, F.col("net_amount"))}
-    lines = clean.clean_sales(sales, now).withColumn("_effective", model.is_effective()).select(
-        "sale_id", F.to_json(F.array(F.col("sale_date").cast("string"), "channel")).alias("day"), F.lit(None).cast("double").alias("refund"),
-        *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in sums.items()])
+    eff, now = model.is_effective(), F.current_timestamp()
+    lines = clean.clean_sales(sales, now).select(
+        "sale_id", "sale_date", "channel", F.lit(False).alias("is_return"), F.lit(1).alias("total_orders"),
+        F.when(eff, 1).alias("effective_orders"), F.when(eff, F.col("quantity")).alias("units_sold"),
+        F.col("gross_amount").alias("gross_sales"), F.col("discount_amount").alias("discounts"), F.when(eff, F.col("net_amount")).alias("net_sales"))
     refunds = clean.clean_returns(returns, now).filter("is_valid_return and sale_id is not null").select(
-        "sale_id", F.col("refund_amount").alias("refund"))
-    changes = (lines.unionByName(refunds, allowMissingColumns=True).groupBy("sale_id").applyInPandasWithState(
-        _match, "day string, " + ", ".join(f"{c} double" for c in DAILY_SUMS), "sale string",
-        "update", GroupStateTimeout.NoTimeout))
-    return start_batches(changes, path, checkpoint, _DAILY, available_now, interval, wait)
+        "sale_id", F.lit(True).alias("is_return"), F.col("refund_amount").alias("refund"))
+    changes = lines.unionByName(refunds, allowMissingColumns=True).groupBy(*SALE_KEYS).agg(*[F.sum(c).alias(c) for c in SALE_SUMS])
+    return start_batches(changes, path, checkpoint, _SALES, available_now, interval, wait)
 
 
 def read_daily_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The daily sales table as of the last finished batch."""
-    known = {"gross_sales": "gross_known", "discounts": "discounts_known"}
-    columns = [F.col(m).cast("long") if m in metrics.ALL_MEASURES[:3] else round2(F.when(F.col(known[m]) > 0, F.col(m)) if m in known else F.col(m))
-               for m in metrics.ALL_MEASURES]
-    day = F.from_json("day", "array<string>")
-    return read_batches(spark, path, _DAILY).select(
-        day[0].cast("date").alias("sale_date"), day[1].alias("channel"), *[c.alias(m) for c, m in zip(columns, metrics.ALL_MEASURES)])
+    """The daily sales table as of the last finished batch; every line takes its sale's whole refund."""
+    sums = read_batches(spark, path, _SALES)
+    refunds = sums.filter("is_return").select("sale_id", F.col("refund").alias("_refund"))
+    sales = (sums.filter("not is_return").join(refunds, "sale_id", "left")
+             .fillna(0, ["effective_orders", "units_sold", "net_sales", "_refund"])
+             .withColumns({"refunds": F.col("total_orders") * F.col("_refund"),
+                           "net_after_returns": F.col("net_sales") - F.col("effective_orders") * F.col("_refund")}))
+    totals = [F.sum(m) if m in metrics.ALL_MEASURES[:3] else round2(F.sum(m)) for m in metrics.ALL_MEASURES]
+    return sales.groupBy("sale_date", "channel").agg(*[c.alias(m) for c, m in zip(totals, metrics.ALL_MEASURES)])
