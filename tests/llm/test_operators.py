@@ -3,7 +3,9 @@ nulls, empty and long texts, repeats, ties and extra columns."""
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import os
 import zlib
 from collections import Counter
@@ -184,6 +186,15 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_of_a_vector_search_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(300)], "vec_id long, vec array<double>")
+    found = neighbours.nearest(table, table.filter("vec_id % 100 = 0"))
+    assert [r["vec_id"] for r in found.filter("query_id = 100").orderBy("rank").limit(2).collect()] == [99, 101]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
 def test_page_text_leaves_out_everything_around_the_article(spark):
     # A made-up page.
     page = ("<html><head><title>No</title><style>p{}</style></head><body class='nav-open'><nav><a href=/>Home</a></nav>"

@@ -8,8 +8,8 @@ compared with the query exactly. The search ends when the wanted number of
 vectors lies nearer than the radius the windows stand for.
 
 The index holds every vector, in blocks of bounded size, and queries are packed
-into batches of bounded size. Spark joins each batch to each block, so no vector
-passes through the driver.
+into batches of bounded size. Spark shuffles each batch to each block; a broadcast
+would gather the copies of all batches on the driver.
 """
 
 from __future__ import annotations
@@ -99,6 +99,11 @@ def search_block(query: np.ndarray, centre: np.ndarray, query_id: int, ids: np.n
     return [(float(distance[i]), int(ids[i])) for i in best]
 
 
+def _shuffled(rows: DataFrame, blocks: int) -> DataFrame:
+    """Rows dealt by block into as many tasks as there are blocks, since a block is much work for its size."""
+    return rows.repartition(blocks, "dimension", "block")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries`` by Euclidean distance.
 
@@ -134,6 +139,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
                     {"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    found = index.join(asked, ["dimension", "block"]).mapInPandas(search, "query_id long, vec_id long, score double")
+    pairs = _shuffled(index, blocks).join(_shuffled(asked, blocks).hint("merge"), ["dimension", "block"])
+    found = pairs.mapInPandas(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
