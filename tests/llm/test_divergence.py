@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 from collections import Counter, defaultdict
 
@@ -44,3 +46,12 @@ def test_audit_equals_a_plain_version(spark, monkeypatch):
     found = divergence.audit_sources(docs, least_documents=20, top=4).collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == brute_force(rows, 20, 4)
     assert divergence.audit_sources(docs.limit(0)).count() == 0
+
+
+def test_terms_of_all_sources_are_gathered_in_one_shuffle(spark):
+    docs = spark.createDataFrame([("en", "a", "one two"), ("en", "b", "two")], "lang string, source string, text string")
+    gathered = divergence.count_terms(docs).filter("term is not null").groupBy("lang", "term").sum("n")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        gathered.explain()
+    assert plan.getvalue().count("Exchange") == 1
+    assert {tuple(r) for r in gathered.collect()} == {("en", "one", 1), ("en", "two", 2)}
