@@ -162,6 +162,14 @@ def test_a_common_line_is_spread_over_gatherings(spark, monkeypatch):
     assert sizes.agg(F.max("size")).first()[0] < 80_000
 
 
+def test_a_long_shared_passage_gives_one_row_a_document(spark):
+    random = np.random.default_rng(4)
+    passage = "".join(random.choice(list("abcdefghijklmnop "), 3000))
+    docs = spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(200)], "doc_id long, text string")
+    spans = repeats._repeated_spans(repeats.shared_stretches(docs))
+    assert sorted(r["doc_id"] for r in spans.collect()) == [*range(1, 200)]
+
+
 def test_fingerprints_estimate_shared_wording(docs, no_docs, spark):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint(docs.select("doc_id", "text"), ["doc_id"]).collect()}
     assert found[15] == found[27] and found[33] == found[36] == found[39] == ""

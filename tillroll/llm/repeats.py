@@ -232,10 +232,10 @@ def _gathered_stretches(texts: DataFrame, gatherings: int, large: np.ndarray) ->
                 p = places[p]
                 rows.append((g, [parts[i] for i in p], docs[p].tobytes(), begin[p].tobytes(), None))
             stop = begin + last - first + LENGTH - 1
-            told = np.flatnonzero(~asks)
-            for d, p in _groups(docs[told] % 16):
-                p = told[p]
-                rows.append(((number + d) % gatherings, [], docs[p].tobytes(), begin[p].tobytes(), stop[p].tobytes()))
+            # Neighbouring stretches overlap: a passage that a document loses is one span here.
+            told = merged_by_document(docs[~asks], begin[~asks], stop[~asks])
+            for d, p in _groups(told[0] % 16):
+                rows.append(((number + d) % gatherings, [], *(x[p].tobytes() for x in told)))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, (
                 pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary()))],
                 ["gathering", "parts", "docs", "starts", "stops"])
@@ -244,7 +244,10 @@ def _gathered_stretches(texts: DataFrame, gatherings: int, large: np.ndarray) ->
 
 
 def _repeated_spans(stretches: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of spans to remove; they may overlap."""
+    """``doc_id`` and packed ``spans`` to remove, in one row for each document of a gathering.
+
+    Spans of different gatherings may overlap.
+    """
     def answer(rows):
         import pandas as pd
 
@@ -255,10 +258,11 @@ def _repeated_spans(stretches: DataFrame) -> DataFrame:
         parts = [p for part in asked["parts"] for p in part]
         if parts:
             found.append(_removed(parts, join(asked["docs"]), join(asked["starts"])))
-        docs, starts, stops = (np.concatenate(x) for x in zip(*found))
-        return pd.DataFrame({"doc_id": docs, "start": starts, "stop": stops})
+        docs, *spans = merged_by_document(*(np.concatenate(x) for x in zip(*found)))
+        spans = np.stack(spans, axis=1)
+        return pd.DataFrame([(d, spans[p].tobytes()) for d, p in _groups(docs)], columns=["doc_id", "spans"])
 
-    return stretches.groupBy("gathering").applyInPandas(answer, "doc_id long, start long, stop long")
+    return stretches.groupBy("gathering").applyInPandas(answer, "doc_id long, spans binary")
 
 
 def _removed(parts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -305,6 +309,15 @@ def merged_spans(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.append(new[1:], True)]], axis=1)
 
 
+def merged_by_document(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Documents, starts and stops of spans, in order, with those that touch or overlap in a document made one."""
+    ids, rank = np.unique(docs, return_inverse=True)
+    # Laid end to end with a gap between documents, so that spans of different ones never touch.
+    width = stops.max(initial=0) + 1
+    spans = merged_spans(np.stack([starts, stops], axis=1) + (rank * width)[:, None])
+    return ids[spans[:, 0] // width], spans[:, 0] % width, spans[:, 1] % width
+
+
 def shared_stretches(docs: DataFrame) -> DataFrame:
     """The stretches to compare, gathered so that equal runs meet and no gathering is large."""
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -324,14 +337,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     one count as one document.
     """
     @F.pandas_udf("binary")
-    def merge(starts, stops):
+    def merge(spans):
         import pandas as pd
 
-        return pd.Series([merged_spans(np.stack(pair, axis=1)).tobytes() for pair in zip(starts, stops)])
+        return pd.Series([merged_spans(np.frombuffer(b"".join(s), dtype=np.int64).reshape(-1, 2)).tobytes() for s in spans])
 
-    spans = _repeated_spans(shared_stretches(docs)).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    return stored(spans.select("doc_id", merge("starts", "stops").alias("spans")), "repeated-spans")
+    spans = _repeated_spans(shared_stretches(docs)).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    return stored(spans.select("doc_id", merge("spans").alias("spans")), "repeated-spans")
 
 
 def kept_bytes(text: str, spans: bytes | None) -> tuple[bytes, int, int]:
